@@ -17,11 +17,13 @@ DEFAULT_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  **conf: str) -> SparkSession:
     """Build (or get) a local session with adaptive execution on and the web UI off."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName("footfall")
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    settings["spark.driver.memory"] = driver_memory
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)
