@@ -1,0 +1,34 @@
+"""Merging a batch of cleaned rows into a stored cleaned table by key."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from footfall.sources import jsonl
+
+
+def merge_by_key(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Rows of ``current`` whose key is not in ``incoming``, plus all of ``incoming``.
+
+    An incoming row replaces the stored row with its key (NULL keys match each other); merging
+    the same batch twice gives the same table.
+    """
+    keys = incoming.select(key).distinct()
+    kept = current.join(keys, current[key].eqNullSafe(keys[key]), "left_anti")
+    return kept.unionByName(incoming)
+
+
+def upsert_dataset(spark: SparkSession, location: str, name: str, incoming: DataFrame, key: str,
+                   schema: StructType) -> DataFrame:
+    """Merge ``incoming`` into the dataset ``name`` and publish the result as its newest attempt.
+
+    The stored attempt is read, never modified; the merged table is written as a new attempt, so
+    a merge stopped partway leaves the previous table readable and a rerun merges again.
+    """
+    if jsonl.is_complete(spark, location, name):
+        current = jsonl.read_dataset(spark, location, name, schema)
+    else:
+        current = spark.createDataFrame([], schema)
+    jsonl.json_sink(merge_by_key(current, incoming.select(*schema.fieldNames()), key), location, name, replace=True)
+    return jsonl.read_dataset(spark, location, name, schema)

@@ -27,3 +27,25 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a file this process created in the current run (used for markers it wrote itself)."""
     fs, p = _fs(spark, path)
     fs.delete(p, False)
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the visible data files directly inside ``path``, sorted by name."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = sorted(s.getPath().toString() for s in fs.listStatus(p)
+                   if s.isFile() and not s.getPath().getName().startswith(("_", ".")))
+    return names
+
+
+def move_into(spark: SparkSession, source_file: str, folder: str) -> str:
+    """Atomically move one file into ``folder`` (how files are published to a streaming source)."""
+    fs, src = _fs(spark, source_file)
+    jvm = spark._jvm
+    target_dir = jvm.org.apache.hadoop.fs.Path(folder)
+    fs.mkdirs(target_dir)
+    target = jvm.org.apache.hadoop.fs.Path(target_dir, src.getName())
+    if not fs.rename(src, target):
+        raise OSError(f"could not move {source_file} into {folder}")
+    return target.toString()
