@@ -38,7 +38,7 @@ def top_businesses_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_checkin_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return chk.review_checkin_asof(staging.stage_review(raw.review), _daily(raw))
+    return chk.review_checkin_asof(staging.review_columns(raw.review, ["business_id", "date"]), _daily(raw))
 
 
 def category_business_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,16 +67,18 @@ def business_weekly_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def business_review_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return biz.business_review_consistency(staging.stage_business(raw.business), staging.stage_review(raw.review))
+    return biz.business_review_consistency(staging.stage_business(raw.business),
+                                           staging.review_columns(raw.review, ["business_id", "stars"]))
 
 
 def review_star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vis.review_star_histogram(staging.stage_review(RawTables(spark, tables_dir).review))
+    return vis.review_star_histogram(staging.review_columns(RawTables(spark, tables_dir).review, ["business_id", "stars"]))
 
 
 def business_review_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return vis.business_review_activity(staging.stage_review(raw.review), raw.business)
+    return vis.business_review_activity(
+        staging.review_columns(raw.review, ["business_id", "user_id", "stars", "useful", "date"]), raw.business)
 
 
 def user_tip_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,21 +96,25 @@ def friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def member_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return vis.member_cohort_activity(staging.clean_user(raw.visitor), staging.stage_review(raw.review))
+    return vis.member_cohort_activity(staging.user_columns(raw.visitor, ["member_since"]),
+                                      staging.review_columns(raw.review, ["user_id", "date"]))
 
 
 def business_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vis.business_monthly_trend(staging.stage_review(RawTables(spark, tables_dir).review))
+    return vis.business_monthly_trend(
+        staging.review_columns(RawTables(spark, tables_dir).review, ["business_id", "stars", "date"]))
 
 
 def review_text_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vis.review_text_stats(staging.stage_review(RawTables(spark, tables_dir).review))
+    return vis.review_text_stats(staging.review_columns(RawTables(spark, tables_dir).review, ["stars", "text"]))
 
 
 def top_reviewers_by_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vis.top_reviewers_by_votes(staging.stage_review(RawTables(spark, tables_dir).review))
+    return vis.top_reviewers_by_votes(
+        staging.review_columns(RawTables(spark, tables_dir).review, ["user_id", "useful"]))
 
 
 def reviewer_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return vis.reviewer_consistency(staging.clean_user(raw.visitor), staging.stage_review(raw.review))
+    return vis.reviewer_consistency(staging.user_columns(raw.visitor, ["average_stars"]),
+                                    staging.review_columns(raw.review, ["user_id", "stars"]))

@@ -10,11 +10,13 @@ from footfall.sources.tables import RawTables
 
 
 def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_reviewers(staging.stage_review(RawTables(spark, tables_dir).review))
+    return sketches.approx_distinct_reviewers(
+        staging.review_columns(RawTables(spark, tables_dir).review, ["business_id", "user_id"]))
 
 
 def approx_review_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_review_length_quantiles(staging.stage_review(RawTables(spark, tables_dir).review))
+    return sketches.approx_review_length_quantiles(
+        staging.review_columns(RawTables(spark, tables_dir).review, ["stars", "text"]))
 
 
 def approx_heavy_checkin_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,11 +24,13 @@ def approx_heavy_checkin_businesses(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def review_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return near_duplicates.review_near_duplicates(staging.stage_review(RawTables(spark, tables_dir).review))
+    return near_duplicates.review_near_duplicates(
+        staging.review_columns(RawTables(spark, tables_dir).review, ["text"]))
 
 
 def review_star_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return learning.review_star_prediction(staging.stage_review(RawTables(spark, tables_dir).review))
+    return learning.review_star_prediction(
+        staging.review_columns(RawTables(spark, tables_dir).review, ["text", "stars", "date"]))
 
 
 def review_star_prediction_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def review_star_prediction_quality(spark: SparkSession, tables_dir: str) -> Data
 
 def _business_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return learning.business_features(staging.clean_business(raw.business), staging.stage_review(raw.review),
+    return learning.business_features(staging.clean_business(raw.business), staging.review_columns(raw.review, ["business_id", "stars", "date"]),
                                       daily_checkins(staging.clean_checkin(raw.checkin)))
 
 
@@ -49,8 +53,10 @@ def business_open_prediction_quality(spark: SparkSession, tables_dir: str) -> Da
 
 def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return learning.user_segments(staging.clean_user(raw.visitor), staging.stage_review(raw.review))
+    return learning.user_segments(staging.clean_user(raw.visitor),
+                                  staging.review_columns(raw.review, ["user_id", "stars"]))
 
 
 def review_topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return learning.review_topic_model(staging.stage_review(RawTables(spark, tables_dir).review))
+    return learning.review_topic_model(
+        staging.review_columns(RawTables(spark, tables_dir).review, ["business_id", "text"]))

@@ -23,18 +23,21 @@ def stage_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 def checkin_tip_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
     return reports.checkin_tip_detail(staging.clean_checkin(raw.checkin), staging.stage_tip(raw.tip),
-                                      staging.clean_user(raw.visitor), staging.stage_business(raw.business))
+                                      staging.user_columns(raw.visitor, ["name", "average_stars"]),
+                                      staging.stage_business(raw.business))
 
 
 def checkins_by_tipper_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
     return reports.checkins_by_tipper_rating(staging.clean_checkin(raw.checkin), staging.stage_tip(raw.tip),
-                                             staging.clean_user(raw.visitor), staging.stage_business(raw.business))
+                                             staging.user_columns(raw.visitor, ["average_stars"]),
+                                             staging.stage_business(raw.business))
 
 
 def checkins_by_review_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return reports.checkins_by_review_rating(staging.clean_checkin(raw.checkin), staging.stage_review(raw.review),
+    return reports.checkins_by_review_rating(staging.clean_checkin(raw.checkin),
+                                             staging.review_columns(raw.review, ["business_id", "stars", "date"]),
                                              staging.stage_business(raw.business))
 
 
@@ -45,4 +48,5 @@ def top_checkin_review_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def same_day_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
     return reports.same_day_engagement(staging.clean_checkin(raw.checkin), staging.stage_tip(raw.tip),
-                                       staging.stage_review(raw.review), staging.stage_business(raw.business))
+                                       staging.review_columns(raw.review, ["business_id", "date"]),
+                                       staging.stage_business(raw.business))

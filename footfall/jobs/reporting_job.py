@@ -26,10 +26,10 @@ def staged_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {
         "checkin": staging.clean_checkin(raw["checkin"]).select("business_id", "date"),
         "tip": staging.stage_tip(raw["tip"]).select("user_id", "business_id", "date"),
-        "user": staging.clean_user(raw["visitor"]).select("user_id", "name", "average_stars"),
+        "user": staging.user_columns(raw["visitor"], ["name", "average_stars"]),
         "business": staging.stage_business(raw["business"]).select(
             "business_id", "name", "address", "city", "state", "stars"),
-        "review": staging.stage_review(raw["review"]).select("business_id", "date", "stars"),
+        "review": staging.review_columns(raw["review"], ["business_id", "date", "stars"]),
     }
 
 

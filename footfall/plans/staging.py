@@ -55,19 +55,42 @@ def clean_checkin(raw: DataFrame) -> DataFrame:
     return pieces.select("business_id", to_day("piece").alias("date"))
 
 
+def _present(df: DataFrame, exprs: dict) -> dict:
+    return {c: e for c, e in exprs.items() if c in df.columns}
+
+
+def copies_by_key(raw: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """The columns ``cols`` of ``raw`` with ``key`` first, for tables whose rows equal in ``key``
+    are copies of one record.
+
+    For such tables, collapsing exact repeats of the projection gives the same rows as collapsing
+    whole rows and then projecting, so wide columns a plan does not use never reach the shuffle.
+    """
+    return raw.select(key, *[c for c in cols if c != key])
+
+
 def clean_review(raw: DataFrame) -> DataFrame:
-    """Reviews deduplicated, with all three IDs lower-cased and times turned into days."""
-    return raw.distinct().withColumns({
+    """Reviews deduplicated, with all three IDs lower-cased and times turned into days.
+
+    Works on any projection of the raw review columns (see :func:`copies_by_key`).
+    """
+    return raw.distinct().withColumns(_present(raw, {
         "review_id": lowercase("review_id"),
         "user_id": lowercase("user_id"),
         "business_id": lowercase("business_id"),
         "date": to_day("date"),
-    })
+    }))
 
 
 def stage_review(raw: DataFrame) -> DataFrame:
     """Reviews for the reports: as cleaned, with ``None`` and NULL text filled with ``NA``."""
-    return clean_review(raw).withColumn("text", sentinel_or_null_to("text"))
+    cleaned = clean_review(raw)
+    return cleaned.withColumn("text", sentinel_or_null_to("text")) if "text" in raw.columns else cleaned
+
+
+def review_columns(raw: DataFrame, cols: list[str]) -> DataFrame:
+    """Staged reviews restricted to ``cols`` (plus ``review_id``), deduplicated on that projection."""
+    return stage_review(copies_by_key(raw, "review_id", cols))
 
 
 def clean_user(raw: DataFrame) -> DataFrame:
@@ -76,6 +99,11 @@ def clean_user(raw: DataFrame) -> DataFrame:
     return sentinel_and_null_to_missing(lowered, exclude=("user_id",))
 
 
+def user_columns(raw: DataFrame, cols: list[str]) -> DataFrame:
+    """Cleaned users restricted to ``cols`` (plus ``user_id``), deduplicated on that projection."""
+    return clean_user(copies_by_key(raw, "user_id", cols))
+
+
 def clean_tip(raw: DataFrame) -> DataFrame:
     """Tips deduplicated, both IDs lower-cased (NULL IDs stay NULL), ``None`` and NULL text and date mapped to ``NA``."""
     lowered = raw.distinct().withColumns({"user_id": lowercase("user_id"), "business_id": lowercase("business_id")})
