@@ -9,6 +9,7 @@ anew; unfinished attempts are never read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.operators import quality as q
-from footfall.operators.relational import distinct_count
 from footfall.plans import ingest, quality, staging
 from footfall.session import scratch_path
 from footfall.sources import jsonl, schemas
@@ -37,43 +37,43 @@ SUMMARY = T.StructType([T.StructField("dataset", T.StringType()), T.StructField(
 
 
 def entity_checks(dataset: str, raw: DataFrame, deduped: DataFrame, visitor: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The checks the cleaning job reports for one entity, as DataFrames."""
+    """The checks the cleaning job reports for one entity, as DataFrames.
+
+    All one-row figures over the same input come from one aggregation (``raw_summary`` over the
+    rows as stored, ``summary`` after exact repeats collapse); value lists are separate.
+    """
     limits = quality.OVERLONG_LIMITS
+    checks: dict[str, DataFrame] = {}
     if dataset == "business":
-        return {
-            "type_conformance": q.type_conformance(raw, quality.BUSINESS_TYPES),
-            "is_open_domain": q.domain_check(deduped, "is_open", quality.OPEN_FLAGS),
-            "overlong_values": q.overlong_values(deduped, limits["business"], "business"),
-            "key_uniqueness": q.key_uniqueness(deduped, "business_id", "business"),
-            "null_profile": q.null_profile(raw, "business"),
-        }
-    if dataset == "checkin":
-        return {
-            "overlong_values": q.overlong_values(deduped, limits["checkin"], "checkin"),
-            "distinct_businesses": distinct_count(deduped, ["business_id"]),
-        }
-    if dataset == "review":
-        return {
-            "type_conformance": q.type_conformance(deduped, quality.REVIEW_TYPES),
-            "overlong_values": q.overlong_values(deduped, limits["review"], "review"),
-            "key_uniqueness": q.key_uniqueness(deduped, "review_id", "review"),
-            "distinct_counts": distinct_count(deduped, ["business_id", "user_id"]),
-        }
-    if dataset == "user":
-        return {
-            "type_conformance": q.type_conformance(deduped, quality.USER_TYPES),
-            "overlong_values": q.overlong_values(deduped, limits["visitor"], "visitor"),
-            "key_uniqueness": q.key_uniqueness(deduped, "user_id", "visitor"),
-        }
-    if dataset == "tip":
-        checks = {
-            "type_conformance": q.type_conformance(deduped, quality.TIP_TYPES),
-            "duplicate_groups": q.duplicate_groups(raw),
-        }
+        checks["raw_summary"] = q.summary(raw, {
+            **q.conformance_aggregates(quality.BUSINESS_TYPES, "conformance_"),
+            **q.null_aggregates(raw, "nulls_")})
+        checks["summary"] = q.summary(deduped, {
+            **q.domain_aggregates("is_open", quality.OPEN_FLAGS, "is_open_"),
+            **q.key_aggregates("business_id", "business_id_")})
+        checks["overlong_values"] = q.overlong_values(deduped, limits["business"], "business")
+    elif dataset == "checkin":
+        checks["summary"] = q.summary(deduped, q.distinct_aggregates(["business_id"], "distinct_"))
+        checks["overlong_values"] = q.overlong_values(deduped, limits["checkin"], "checkin")
+    elif dataset == "review":
+        checks["summary"] = q.summary(deduped, {
+            **q.conformance_aggregates(quality.REVIEW_TYPES, "conformance_"),
+            **q.key_aggregates("review_id", "review_id_"),
+            **q.distinct_aggregates(["business_id", "user_id"], "distinct_")})
+        checks["overlong_values"] = q.overlong_values(deduped, limits["review"], "review")
+    elif dataset == "user":
+        checks["summary"] = q.summary(deduped, {
+            **q.conformance_aggregates(quality.USER_TYPES, "conformance_"),
+            **q.key_aggregates("user_id", "user_id_")})
+        checks["overlong_values"] = q.overlong_values(deduped, limits["visitor"], "visitor")
+    elif dataset == "tip":
+        checks["summary"] = q.summary(deduped, q.conformance_aggregates(quality.TIP_TYPES, "conformance_"))
+        checks["duplicate_groups"] = q.duplicate_groups(raw)
         if visitor is not None:
             checks["tip_author_coverage"] = q.key_coverage(raw, visitor, "user_id")
-        return checks
-    raise KeyError(dataset)
+    else:
+        raise KeyError(dataset)
+    return checks
 
 
 def check_records(checks: dict[str, DataFrame]) -> DataFrame:
@@ -95,35 +95,43 @@ def clean_one(dataset: str, raw: DataFrame) -> DataFrame:
     return DATASETS[dataset][1](raw)
 
 
+def _clean_and_write(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, name: str, replace: bool,
+                     resume: bool) -> tuple[str, int, str, dict[str, DataFrame]]:
+    table, plan, schema = DATASETS[name]
+    source = raw[table]
+    path = jsonl.complete_attempt(spark, out_dir, name) if resume else None
+    checks: dict[str, DataFrame] = {}
+    if path is None:
+        deduped = source.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            checks = entity_checks(name, source, deduped, raw.get("visitor"))
+            jsonl.json_sink(check_records(checks), out_dir, f"{QUALITY}.{name}", replace=replace or resume)
+            path = jsonl.json_sink(plan(deduped), out_dir, name, replace=replace or resume)
+        finally:
+            deduped.unpersist()
+    rows = spark.read.schema(schema).json(path).count()
+    return name, rows, path, checks
+
+
 def run_cleaning(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, replace: bool = False,
                  resume: bool = False, datasets=tuple(DATASETS)) -> CleaningResult:
     """Clean and write each dataset below ``out_dir``; return rows written per dataset and the checks.
 
-    The checks of each entity are written as the dataset ``quality.<dataset>``.
-
+    The checks of each entity are written as the dataset ``quality.<dataset>``. The entities are
+    independent, so their jobs are submitted concurrently and Spark interleaves their stages.
     ``replace`` supersedes finished datasets already there (otherwise they are an error);
     ``resume`` keeps finished datasets of a stopped run and rewrites only the unfinished ones.
     Any write error fails the job.
     """
-    counts, paths, checks = [], {}, {}
-    for name in datasets:
-        table, _, schema = DATASETS[name]
-        source = raw[table]
-        existing = jsonl.complete_attempt(spark, out_dir, name) if resume else None
-        if existing is None:
-            deduped = source.distinct().persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                checks[name] = entity_checks(name, source, deduped, raw.get("visitor"))
-                jsonl.json_sink(check_records(checks[name]), out_dir, f"{QUALITY}.{name}", replace=replace or resume)
-                cleaned = DATASETS[name][1](deduped)
-                paths[name] = jsonl.json_sink(cleaned, out_dir, name, replace=replace or resume)
-            finally:
-                deduped.unpersist()
-        else:
-            paths[name] = existing
-        written = spark.read.schema(schema).json(paths[name])
-        counts.append((name, written.count()))
-    return CleaningResult(spark.createDataFrame(counts, SUMMARY), paths, checks)
+    if not replace and not resume:
+        existing = [n for n in datasets if jsonl.is_complete(spark, out_dir, n)]
+        if existing:
+            raise FileExistsError(f"datasets {existing} already exist below {out_dir}")
+    with ThreadPoolExecutor(max_workers=len(datasets)) as pool:
+        done = list(pool.map(lambda n: _clean_and_write(spark, raw, out_dir, n, replace, resume), datasets))
+    counts = [(name, rows) for name, rows, _, _ in done]
+    return CleaningResult(spark.createDataFrame(counts, SUMMARY), {n: p for n, _, p, _ in done},
+                          {n: c for n, _, _, c in done})
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -8,6 +8,8 @@ and writes the others anew.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -44,16 +46,26 @@ def build_reports(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def run_reporting(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, replace: bool = False,
                   resume: bool = False) -> DataFrame:
-    """Write the three reports below ``out_dir``; return rows written per report."""
+    """Write the three reports below ``out_dir``; return rows written per report.
+
+    The staged inputs are persisted once for all three reports, whose jobs run concurrently.
+    """
     staged = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in staged_inputs(raw).items()}
     try:
         built = build_reports(staged)
-        counts = []
-        for name in REPORTS:
+
+        def write(name: str) -> tuple[str, int]:
             path = jsonl.complete_attempt(spark, out_dir, name) if resume else None
             if path is None:
                 path = jsonl.json_sink(built[name], out_dir, name, replace=replace or resume)
-            counts.append((name, spark.read.schema(built[name].schema).json(path).count()))
+            return name, spark.read.schema(built[name].schema).json(path).count()
+
+        if not replace and not resume:
+            existing = [n for n in REPORTS if jsonl.is_complete(spark, out_dir, n)]
+            if existing:
+                raise FileExistsError(f"reports {existing} already exist below {out_dir}")
+        with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+            counts = list(pool.map(write, REPORTS))
     finally:
         for frame in staged.values():
             frame.unpersist()

@@ -181,3 +181,43 @@ def casefold_collisions(df: DataFrame, key: str, entity: str) -> DataFrame:
     grouped = ids.groupBy(lowercase("raw_id").alias("lowered_id")).agg(
         F.array_sort(F.collect_list("raw_id")).alias("raw_ids"), F.count(F.lit(1)).alias("n_raw"))
     return grouped.where(F.col("n_raw") >= 2).select(F.lit(entity).alias("entity"), "lowered_id", "raw_ids", "n_raw")
+
+
+# ---------------------------------------------------------------- shared-scan summaries
+#
+# The functions below return named aggregate expressions rather than DataFrames, so that several
+# checks over one table are computed by a single aggregation.
+
+def conformance_aggregates(checks: Mapping[str, str], prefix: str = "") -> dict[str, Column]:
+    ok = [converts(c, kind) for c, kind in checks.items()]
+    return {
+        f"{prefix}rows": F.count(F.lit(1)),
+        f"{prefix}conforming": F.count_if(_all(ok)),
+        f"{prefix}bad_all": F.count_if(_all([~p for p in ok])),
+        f"{prefix}bad_any": F.count_if(_any([~p for p in ok])),
+    }
+
+
+def domain_aggregates(col: str, allowed: Sequence, prefix: str = "") -> dict[str, Column]:
+    return {f"{prefix}violations": F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(list(allowed)))}
+
+
+def key_aggregates(key: str, prefix: str = "") -> dict[str, Column]:
+    return {
+        f"{prefix}non_null": F.count(key),
+        f"{prefix}distinct_values": F.count_distinct(key),
+        f"{prefix}distinct_lowered": F.count_distinct(lowercase(key)),
+    }
+
+
+def null_aggregates(df: DataFrame, prefix: str = "") -> dict[str, Column]:
+    return {f"{prefix}{c}": F.count_if(F.col(c).isNull()) for c in df.columns}
+
+
+def distinct_aggregates(cols: Sequence[str], prefix: str = "") -> dict[str, Column]:
+    return {f"{prefix}{c}": F.count_distinct(c) for c in cols}
+
+
+def summary(df: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    """One row holding every named aggregate, computed in one pass over ``df``."""
+    return df.agg(*[expr.alias(name) for name, expr in aggregates.items()])

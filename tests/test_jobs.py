@@ -31,7 +31,10 @@ def test_run_cleaning_writes_counts_and_refuses_overwrite(spark, sf001, tmp_path
     again = cleaning.run_cleaning(spark, raw, out, replace=True, datasets=("tip",)).summary.first()
     assert again.rows_written == summary["tip"]
     checks = jsonl.read_dataset(spark, out, "quality.business", schema="check string, result string")
-    assert {r.check for r in checks.collect()} >= {"type_conformance", "is_open_domain", "null_profile"}
+    import json
+    found = {r.check: json.loads(r.result) for r in checks.collect() if r.check in ("summary", "raw_summary")}
+    assert found["raw_summary"]["conformance_rows"] == raw["business"].count()
+    assert found["summary"]["is_open_violations"] >= 0 and "business_id_distinct_lowered" in found["summary"]
 
 
 def test_unfinished_attempt_is_never_read_and_resume_replaces_it(spark, sf001, tmp_path):
