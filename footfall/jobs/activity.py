@@ -118,3 +118,8 @@ def reviewer_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
     return vis.reviewer_consistency(staging.user_columns(raw.visitor, ["average_stars"]),
                                     staging.review_columns(raw.review, ["user_id", "stars"]))
+
+
+def city_name_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from footfall.plans.places import city_name_resolution as resolve
+    return resolve(staging.stage_business(RawTables(spark, tables_dir).business))
