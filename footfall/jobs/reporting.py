@@ -8,6 +8,17 @@ from footfall.plans import reports, staging
 from footfall.sources.tables import RawTables
 
 
+def _review_days(raw: RawTables, cols: list[str]) -> DataFrame:
+    """Staged reviews (business, day and ``cols``) partitioned by business and day."""
+    projected = staging.copies_by_key(raw.review, "review_id", ["business_id", "date", *cols])
+    return staging.by_business_day(projected, staging.stage_review)
+
+
+def _tip_days(raw: RawTables) -> DataFrame:
+    """Staged tips partitioned by business and day."""
+    return staging.by_business_day(raw.tip, staging.stage_tip)
+
+
 def stage_business(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.stage_business(RawTables(spark, tables_dir).business)
 
@@ -22,14 +33,14 @@ def stage_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkin_tip_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return reports.checkin_tip_detail(staging.clean_checkin(raw.checkin), staging.stage_tip(raw.tip),
+    return reports.checkin_tip_detail(staging.clean_checkin(raw.checkin), _tip_days(raw),
                                       staging.user_columns(raw.visitor, ["name", "average_stars"]),
                                       staging.stage_business(raw.business))
 
 
 def checkins_by_tipper_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return reports.checkins_by_tipper_rating(staging.clean_checkin(raw.checkin), staging.stage_tip(raw.tip),
+    return reports.checkins_by_tipper_rating(staging.clean_checkin(raw.checkin), _tip_days(raw),
                                              staging.user_columns(raw.visitor, ["average_stars"]),
                                              staging.stage_business(raw.business))
 
@@ -37,7 +48,7 @@ def checkins_by_tipper_rating(spark: SparkSession, tables_dir: str) -> DataFrame
 def checkins_by_review_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
     return reports.checkins_by_review_rating(staging.clean_checkin(raw.checkin),
-                                             staging.review_columns(raw.review, ["business_id", "stars", "date"]),
+                                             _review_days(raw, ["stars"]),
                                              staging.stage_business(raw.business))
 
 
@@ -47,6 +58,5 @@ def top_checkin_review_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def same_day_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return reports.same_day_engagement(staging.clean_checkin(raw.checkin), staging.stage_tip(raw.tip),
-                                       staging.review_columns(raw.review, ["business_id", "date"]),
+    return reports.same_day_engagement(staging.clean_checkin(raw.checkin), _tip_days(raw), _review_days(raw, []),
                                        staging.stage_business(raw.business))

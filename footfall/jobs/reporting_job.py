@@ -27,11 +27,12 @@ def staged_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The five staged inputs, projected to the report columns."""
     return {
         "checkin": staging.clean_checkin(raw["checkin"]).select("business_id", "date"),
-        "tip": staging.stage_tip(raw["tip"]).select("user_id", "business_id", "date"),
+        "tip": staging.by_business_day(raw["tip"], staging.stage_tip).select("user_id", "business_id", "date"),
         "user": staging.user_columns(raw["visitor"], ["name", "average_stars"]),
         "business": staging.stage_business(raw["business"]).select(
             "business_id", "name", "address", "city", "state", "stars"),
-        "review": staging.review_columns(raw["review"], ["business_id", "date", "stars"]),
+        "review": staging.by_business_day(staging.copies_by_key(raw["review"], "review_id", ["business_id", "date", "stars"]),
+                                          staging.stage_review),
     }
 
 

@@ -93,6 +93,20 @@ def review_columns(raw: DataFrame, cols: list[str]) -> DataFrame:
     return stage_review(copies_by_key(raw, "review_id", cols))
 
 
+def by_business_day(raw: DataFrame, plan, key: str = "business_id", day: str = "date") -> DataFrame:
+    """Apply a deduplicating staging ``plan`` so that its output is hash-partitioned by the
+    lower-cased business ID and the day.
+
+    The derived keys are added before the deduplication; they are functions of the raw values,
+    so grouping on them as well leaves the groups unchanged, while the shuffle that removes
+    repeats also places each (business, day) in one partition. Counts per business and day and
+    joins on them then reuse that partitioning instead of shuffling again.
+    """
+    keyed = raw.withColumns({"_key": lowercase(key), "_day": to_day(day)}).repartition("_key", "_day")
+    staged = plan(keyed)
+    return staged.withColumns({key: F.col("_key"), day: F.col("_day")}).drop("_key", "_day")
+
+
 def clean_user(raw: DataFrame) -> DataFrame:
     """Users deduplicated, the ID lower-cased, ``None`` and NULL strings mapped to ``NA`` (the ID excepted)."""
     lowered = raw.distinct().withColumn("user_id", lowercase("user_id"))
