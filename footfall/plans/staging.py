@@ -69,12 +69,12 @@ def copies_by_key(raw: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return raw.select(key, *[c for c in cols if c != key])
 
 
-def clean_review(raw: DataFrame) -> DataFrame:
-    """Reviews deduplicated, with all three IDs lower-cased and times turned into days.
+def review_rows(df: DataFrame) -> DataFrame:
+    """Row-wise review cleaning: the three IDs lower-cased, times turned into days.
 
     Works on any projection of the raw review columns (see :func:`copies_by_key`).
     """
-    return raw.distinct().withColumns(_present(raw, {
+    return df.withColumns(_present(df, {
         "review_id": lowercase("review_id"),
         "user_id": lowercase("user_id"),
         "business_id": lowercase("business_id"),
@@ -82,10 +82,20 @@ def clean_review(raw: DataFrame) -> DataFrame:
     }))
 
 
+def clean_review(raw: DataFrame) -> DataFrame:
+    """Reviews deduplicated, with all three IDs lower-cased and times turned into days."""
+    return review_rows(raw.distinct())
+
+
+def staged_review_rows(df: DataFrame) -> DataFrame:
+    """Row-wise review staging: as :func:`review_rows`, with ``None`` and NULL text filled with ``NA``."""
+    cleaned = review_rows(df)
+    return cleaned.withColumn("text", sentinel_or_null_to("text")) if "text" in df.columns else cleaned
+
+
 def stage_review(raw: DataFrame) -> DataFrame:
     """Reviews for the reports: as cleaned, with ``None`` and NULL text filled with ``NA``."""
-    cleaned = clean_review(raw)
-    return cleaned.withColumn("text", sentinel_or_null_to("text")) if "text" in raw.columns else cleaned
+    return staged_review_rows(raw.distinct())
 
 
 def review_columns(raw: DataFrame, cols: list[str]) -> DataFrame:

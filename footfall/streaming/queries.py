@@ -73,13 +73,22 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- the streams
 
+def unique_reviews(raw: DataFrame) -> DataFrame:
+    """A review stream without repeats, however late they arrive.
+
+    Rows with equal ``review_id`` are copies of one review, so the deduplication state holds
+    only the IDs seen, not whole rows with their text.
+    """
+    return raw.dropDuplicates(["review_id"])
+
+
 def clean_reviews_stream(raw: DataFrame) -> DataFrame:
     """Cleaned reviews from a raw review stream; exact repeats dropped however late."""
-    return staging.clean_review(raw)
+    return staging.review_rows(unique_reviews(raw))
 
 
 def review_daily_counts_stream(raw: DataFrame) -> DataFrame:
-    staged = staging.stage_review(raw).where(F.col("date").isNotNull())
+    staged = staging.staged_review_rows(unique_reviews(raw)).where(F.col("date").isNotNull())
     return staged.groupBy("business_id", F.col("date").alias("day")).agg(
         F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("stars_sum"), F.count("stars").alias("rated"))
 
@@ -112,7 +121,7 @@ def read_checkin_tip_pairs(spark: SparkSession, changes: str) -> DataFrame:
 
 
 def business_ratings_stream(raw: DataFrame) -> DataFrame:
-    staged = staging.stage_review(raw)
+    staged = staging.staged_review_rows(unique_reviews(raw))
     return staged.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.count("stars").alias("rated"), F.sum("stars").alias("stars_sum"),
         F.max("date").alias("last_day"))
@@ -135,7 +144,7 @@ def review_lateness_stream(raw: DataFrame) -> DataFrame:
     """
     import pandas as pd
 
-    staged = staging.stage_review(raw).where(F.col("date").isNotNull()).select("business_id", "date")
+    staged = staging.staged_review_rows(unique_reviews(raw)).where(F.col("date").isNotNull()).select("business_id", "date")
 
     def lateness(key, frames, state):
         newest = state.get[0] if state.exists else None
