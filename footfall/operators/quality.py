@@ -221,3 +221,25 @@ def distinct_aggregates(cols: Sequence[str], prefix: str = "") -> dict[str, Colu
 def summary(df: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
     """One row holding every named aggregate, computed in one pass over ``df``."""
     return df.agg(*[expr.alias(name) for name, expr in aggregates.items()])
+
+
+def count_conforming(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """One row: rows where every listed column converts to its expected type."""
+    return type_conformance(df, types).select("conforming")
+
+
+def count_bad_records(df: DataFrame, types: Mapping[str, str], how: str = "all") -> DataFrame:
+    """One row: rows where all (``how="all"``) or some (``how="any"``) listed columns fail to convert."""
+    if how not in ("all", "any"):
+        raise ValueError("how must be 'all' or 'any'")
+    return type_conformance(df, types).select(F.col(f"bad_{how}").alias("bad_records"))
+
+
+def conformance_verdict(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """One row: the row count, conforming rows and whether every row conforms."""
+    return type_conformance(df, types).select("rows", "conforming", "passes")
+
+
+def overlong_any(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
+    """Rows where any listed column is longer than its limit."""
+    return df.where(_any([F.length(c) > n for c, n in limits.items()]))

@@ -178,3 +178,36 @@ def top_k(df: DataFrame, keys: Sequence[str], k: int = 5) -> DataFrame:
 def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     """Run SQL over DataFrames bound by name for this query only (no global views)."""
     return spark.sql(query, **tables)
+
+
+# ---------------------------------------------------------------- column operators over tables
+
+def string_length(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
+    """Add the length of ``col`` in characters (NULL for NULL)."""
+    return df.withColumn(name or f"{col}_length", F.length(col))
+
+
+def split_packed(df: DataFrame, col: str, sep: str = ",") -> DataFrame:
+    """Replace a packed string by the array of its pieces, spaces and empty pieces kept."""
+    return df.withColumn(col, F.split(col, sep))
+
+
+def explode_packed(df: DataFrame, col: str, sep: str = ",") -> DataFrame:
+    """One row per piece of a packed string, repeats kept; NULL gives no row, ``""`` gives one."""
+    return df.withColumn(col, F.explode(F.split(col, sep)))
+
+
+def round_coordinates(df: DataFrame, cols: Sequence[str] = ("latitude", "longitude"), scale: int = 2) -> DataFrame:
+    """Round half-up to ``scale`` decimals of each value's shortest decimal form."""
+    return df.withColumns({c: F.round(c, scale) for c in cols})
+
+
+def lenient_cast(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast columns, giving NULL where a value does not convert (never failing the job)."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def normalize_place_names(df: DataFrame, col: str = "city") -> DataFrame:
+    """Canonicalise place names in ``col`` (see :func:`footfall.functions.text.normalize_place_name`)."""
+    from footfall.functions.text import normalize_place_name
+    return df.withColumn(col, normalize_place_name(col))
