@@ -123,3 +123,8 @@ def reviewer_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_name_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     from footfall.plans.places import city_name_resolution as resolve
     return resolve(staging.stage_business(RawTables(spark, tables_dir).business))
+
+
+def similar_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from footfall.plans.similar import similar_businesses as similar
+    return similar(staging.stage_business(RawTables(spark, tables_dir).business))

@@ -151,3 +151,31 @@ def test_city_name_resolution_groups_case_and_accent_variants(spark):
     assert got[("QC", "Montreal")] == ("Montreal", 2, 3) and got[("QC", "Laval")] == ("Laval", 1, 1)
     assert got[("ON", "Montreal")] == ("Montreal", 1, 1) and got[("QC", "")] == ("", 1, 1)
     assert ("QC", None) not in got
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_similar_businesses_equals_all_pairs(spark, scale):
+    from footfall.plans.similar import category_sets, similar_businesses
+    from tests.support import tables_dir
+    staged = staging.stage_business(RawTables(spark, tables_dir(scale)).business)
+    sets = {r.business_id: set(r.cats) for r in category_sets(staged).collect()}
+    expected = []
+    for b, a in sets.items():
+        scored = sorted(((-(len(a & t) / len(a | t)), o) for o, t in sets.items() if o != b and a & t))
+        expected += [(b, i + 1, o, -s) for i, (s, o) in enumerate(scored[:5])]
+    got = [tuple(r) for r in similar_businesses(staged).collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def test_similar_businesses_with_a_crowded_category(spark):
+    from footfall.plans.similar import similar_businesses
+    # made-up businesses: many share one category, a few carry extra ones
+    rows = [(f"b{i:03d}", "Food" if i % 4 else "Food, Bars", 4.0) for i in range(60)]
+    rows += [("x1", "Bars, Tea", 3.0), ("x2", "Tea", 3.0), ("x3", None, 1.0)]
+    df = spark.createDataFrame(rows, "business_id string, categories string, stars double")
+    sets = {b: {c.strip() for c in (cats or "").split(",") if c.strip()} for b, cats, _ in rows}
+    expected = []
+    for b, a in sets.items():
+        scored = sorted(((-(len(a & t) / len(a | t)), o) for o, t in sets.items() if o != b and a & t))
+        expected += [(b, i + 1, o, -s) for i, (s, o) in enumerate(scored[:5])]
+    assert sorted(tuple(r) for r in similar_businesses(df).collect()) == sorted(expected)
