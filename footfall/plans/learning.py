@@ -54,11 +54,10 @@ def review_star_prediction(reviews: DataFrame, cutoff: dt.date = STAR_CUTOFF) ->
 
 def star_prediction_quality(predictions: DataFrame) -> DataFrame:
     """One row: test rows, accuracy, and the share of the most frequent stars value."""
-    counts = predictions.groupBy("stars").agg(F.count(F.lit(1)).alias("n"))
-    majority = counts.agg(F.max("n").alias("m"), F.sum("n").alias("total"))
-    acc = predictions.agg(F.avg((F.col("predicted_stars") == F.col("stars")).cast("double")).alias("accuracy"))
-    return acc.join(majority).select(F.col("total").alias("test_rows"), "accuracy",
-                                     (F.col("m") / F.col("total")).alias("majority_share"))
+    per_value = predictions.groupBy("stars").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("predicted_stars") == F.col("stars")).alias("hits"))
+    return per_value.agg(F.sum("n").alias("test_rows"), (F.sum("hits") / F.sum("n")).alias("accuracy"),
+                         (F.max("n") / F.sum("n")).alias("majority_share"))
 
 
 def business_features(cleaned: DataFrame, reviews: DataFrame, daily: DataFrame) -> DataFrame:

@@ -179,3 +179,13 @@ def test_similar_businesses_with_a_crowded_category(spark):
         scored = sorted(((-(len(a & t) / len(a | t)), o) for o, t in sets.items() if o != b and a & t))
         expected += [(b, i + 1, o, -s) for i, (s, o) in enumerate(scored[:5])]
     assert sorted(tuple(r) for r in similar_businesses(df).collect()) == sorted(expected)
+
+
+def test_star_prediction_beats_majority_share(spark, sf001):
+    from footfall.plans import learning
+    reviews = staging.review_columns(RawTables(spark, sf001).review, ["text", "stars", "date"])
+    preds = learning.review_star_prediction(reviews).persist()
+    q = learning.star_prediction_quality(preds).first()
+    assert q.test_rows == preds.count() > 0
+    assert q.accuracy >= q.majority_share + 0.10
+    assert preds.where("predicted_stars < 1 or predicted_stars > 5").count() == 0
