@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.plans.staging import clean_business
+from footfall.sources.schemas import WEEKDAYS
 
 # Scalar fields of a JSON business record and their types.
 JSON_FIELDS = {
@@ -81,16 +82,19 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn("_record", F.when(single & is_object, first))
 
 
-def business_records(lines: DataFrame, fields: dict[str, str] = JSON_FIELDS) -> DataFrame:
+def business_records(lines: DataFrame, fields: dict[str, str] = JSON_FIELDS,
+                     checked: tuple[str, ...] | None = None) -> DataFrame:
     """Parsed business lines: ``line_id``, every scalar field, ``attributes``/``hours`` maps and
-    ``bad_types``. Malformed lines are left out (see :func:`quarantine`)."""
+    ``bad_types`` (a present value of the ``checked`` fields, all by default, or of the nested
+    objects does not fit its type). Malformed lines are left out (see :func:`quarantine`)."""
     parsed = parse_lines(lines).where(F.col("_record").isNotNull())
     rec = F.col("_record")
     cols, misfits = [F.col("line_id")], []
     for name, dtype in fields.items():
         value, misfit = typed_field(rec, name, dtype)
         cols.append(value.alias(name))
-        misfits.append(misfit)
+        if checked is None or name in checked:
+            misfits.append(misfit)
     for name in NESTED:
         value, misfit = object_field(rec, name)
         cols.append(value.alias(name))
@@ -103,7 +107,8 @@ def business_records(lines: DataFrame, fields: dict[str, str] = JSON_FIELDS) ->
 
 def ingest_business_json(lines: DataFrame) -> DataFrame:
     """The parsed records with the business identity, rating and nested fields."""
-    return business_records(lines).select("line_id", *INGEST_COLUMNS, *NESTED, "bad_types")
+    fields = {c: JSON_FIELDS[c] for c in INGEST_COLUMNS}
+    return business_records(lines, fields).select("line_id", *INGEST_COLUMNS, *NESTED, "bad_types")
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -112,10 +117,11 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def nested_keys(records: DataFrame, col: str) -> list[str]:
-    """Distinct keys of a map column, sorted. The key vocabulary is small (attribute and day
-    names), so only the distinct key set reaches the driver."""
+    """Distinct keys of a map column: weekday names in week order, then the rest sorted. The key
+    vocabulary is small (attribute and day names), so only the distinct key set reaches the driver."""
     keys = records.select(F.explode(F.map_keys(col)).alias("k")).distinct().orderBy("k")
-    return [r["k"] for r in keys.collect()]
+    found = [r["k"] for r in keys.collect()]
+    return [d for d in WEEKDAYS if d in found] + [k for k in found if k not in WEEKDAYS]
 
 
 def lift_maps(records: DataFrame, keys: dict[str, list[str]]) -> DataFrame:

@@ -112,3 +112,10 @@ def test_merge_by_key_replaces_inserts_and_is_idempotent(spark):
     twice = merge.merge_by_key(once, inc, "review_id")
     assert sorted(map(tuple, once.collect())) == [("a", 1), ("b", 20), ("c", 3)]
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_ingest_flags_only_its_own_fields(spark):
+    # made-up line whose address has the wrong type; address is not among the ingested fields
+    df = spark.createDataFrame([(1, '{"business_id": "b1", "address": 12, "stars": 3}')], schemas.BUSINESS_JSON)
+    assert ingest.ingest_business_json(df).first().bad_types is False
+    assert ingest.business_records(df).first().bad_types is True
