@@ -91,10 +91,6 @@ class CleaningResult:
     checks: dict[str, dict[str, DataFrame]] = field(default_factory=dict)
 
 
-def clean_one(dataset: str, raw: DataFrame) -> DataFrame:
-    return DATASETS[dataset][1](raw)
-
-
 def _clean_and_write(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, name: str, replace: bool,
                      resume: bool) -> tuple[str, int, str, dict[str, DataFrame]]:
     table, plan, schema = DATASETS[name]
@@ -156,18 +152,22 @@ def clean_business(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_checkin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned check-ins, one row per check-in time, as written and read back."""
     return _written(spark, tables_dir, "checkin")
 
 
 def clean_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned reviews, as written and read back."""
     return _written(spark, tables_dir, "review")
 
 
 def clean_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned visitors, as written and read back."""
     return _written(spark, tables_dir, "user")
 
 
 def clean_tip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned tips, as written and read back."""
     return _written(spark, tables_dir, "tip")
 
 
@@ -180,12 +180,15 @@ def json_export_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_business_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed raw JSON business lines with typed fields, nested maps and a type-mismatch flag."""
     return ingest.ingest_business_json(RawTables(spark, tables_dir).business_json)
 
 
 def malformed_business_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw JSON business lines that are not one JSON object."""
     return ingest.quarantine(RawTables(spark, tables_dir).business_json)
 
 
 def clean_business_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business cleaning over raw JSON lines, every attribute and hour key lifted to a column."""
     return ingest.clean_business_from_json(RawTables(spark, tables_dir).business_json)

@@ -20,18 +20,22 @@ def _tip_days(raw: RawTables) -> DataFrame:
 
 
 def stage_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses prepared for the reports: deduplicated, IDs, city, state, coordinates and categories normalised, nested records dropped."""
     return staging.stage_business(RawTables(spark, tables_dir).business)
 
 
 def stage_tip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tips prepared for the reports: deduplicated, IDs lower-cased, times turned into days, missing text filled."""
     return staging.stage_tip(RawTables(spark, tables_dir).tip)
 
 
 def stage_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews prepared for the reports: deduplicated, IDs lower-cased, missing text filled, times turned into days."""
     return staging.stage_review(RawTables(spark, tables_dir).review)
 
 
 def checkin_tip_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every same-day pairing of a check-in and a tip, with business details and the tip author."""
     raw = RawTables(spark, tables_dir)
     return reports.checkin_tip_detail(staging.clean_checkin(raw.checkin), _tip_days(raw),
                                       staging.user_columns(raw.visitor, ["name", "average_stars"]),
@@ -39,6 +43,7 @@ def checkin_tip_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def checkins_by_tipper_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same-day check-in and tip pairings counted per business name, stars, day and the author's average stars."""
     raw = RawTables(spark, tables_dir)
     return reports.checkins_by_tipper_rating(staging.clean_checkin(raw.checkin), _tip_days(raw),
                                              staging.user_columns(raw.visitor, ["average_stars"]),
@@ -46,6 +51,7 @@ def checkins_by_tipper_rating(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def checkins_by_review_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Same-day check-in and review pairings counted per business name, stars, day and review stars."""
     raw = RawTables(spark, tables_dir)
     return reports.checkins_by_review_rating(staging.clean_checkin(raw.checkin),
                                              _review_days(raw, ["stars"]),
@@ -53,10 +59,12 @@ def checkins_by_review_rating(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def top_checkin_review_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first five rows of the review-rating report in a total order."""
     return reports.top_checkin_review_days(checkins_by_review_rating(spark, tables_dir))
 
 
 def same_day_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per known business and check-in day: check-ins, tips, reviews and the pairs each report counts."""
     raw = RawTables(spark, tables_dir)
     return reports.same_day_engagement(staging.clean_checkin(raw.checkin), _tip_days(raw), _review_days(raw, []),
                                        staging.stage_business(raw.business))

@@ -37,6 +37,7 @@ def staged_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def build_reports(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three reports over the staged inputs, by report name."""
     c, t, u, b, r = (staged[k] for k in ("checkin", "tip", "user", "business", "review"))
     return {
         "checkin_tip_detail": reports.checkin_tip_detail(c, t, u, b),
@@ -74,6 +75,7 @@ def run_reporting(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
 
 
 def raw_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The five raw tables below ``tables_dir``, read with their declared schemas."""
     tables = RawTables(spark, tables_dir)
     return {n: tables[n] for n in ("business", "checkin", "review", "visitor", "tip")}
 
