@@ -56,3 +56,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def join_path(base: str, *parts: str) -> str:
     """Join path pieces with '/', which every Hadoop file system accepts."""
     return "/".join([base.rstrip("/"), *(p.strip("/") for p in parts)])
+
+
+def cluster_settings(largest_shuffle_bytes: int, executor_cores: int, executors: int,
+                     target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings for a cluster run, sized so each shuffle partition fits comfortably in a task.
+
+    The initial partition count covers the largest expected shuffle at ``target_partition_bytes``
+    each (and at least three waves of the cluster's task slots); adaptive execution then
+    coalesces small partitions to the same advisory size and splits skewed ones. Streaming state
+    goes to RocksDB on local disk instead of executor memory.
+    """
+    slots = executor_cores * executors
+    partitions = max(3 * slots, -(-largest_shuffle_bytes // target_partition_bytes))
+    return {
+        **DEFAULT_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

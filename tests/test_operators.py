@@ -65,3 +65,11 @@ def test_broadcast_join_respects_bound(spark):
     plan = r.broadcast_join(big, small, "k", max_rows=50)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert r.broadcast_join(big, small, "k", max_rows=5).count() == 10
+
+
+def test_cluster_settings_cover_the_largest_shuffle():
+    from footfall.session import cluster_settings
+    conf = cluster_settings(100 << 40, executor_cores=8, executors=1000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert cluster_settings(1 << 30, 4, 10)["spark.sql.shuffle.partitions"] == "120"
+    assert conf["spark.sql.adaptive.enabled"] == "true"
