@@ -123,9 +123,13 @@ def triangle_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     meet = (oriented.join(out, "u")
             .join(out.select(F.col("u").alias("v"), F.col("out").alias("out_v")), "v", "left")
             .select("u", "v", F.array_intersect("out", F.coalesce("out_v", F.array().cast("array<string>"))).alias("w")))
-    credits = (meet.select(F.col("u").alias("node"), F.size("w").alias("t"))
-               .unionAll(meet.select(F.col("v").alias("node"), F.size("w").alias("t")))
-               .unionAll(meet.select(F.explode("w").alias("node"), F.lit(1).alias("t"))))
+    # Each triangle found at edge (u, v) through w credits u, v and w once; all credits of an
+    # edge come from one array, so the intersections are computed once.
+    n = F.size("w").cast("long")
+    credit = lambda node, t: F.struct(node.alias("node"), t.alias("t"))
+    per_edge = F.concat(F.array(credit(F.col("u"), n), credit(F.col("v"), n)),
+                        F.transform("w", lambda x: credit(x, F.lit(1).cast("long"))))
+    credits = meet.where(F.size("w") > 0).select(F.inline(per_edge))
     tri = credits.groupBy("node").agg(F.sum("t").alias("triangles"))
     result = (nodes.join(degree, "node", "left").join(tri, "node", "left")
               .select("node", F.coalesce("degree", F.lit(0)).cast("long").alias("degree"),

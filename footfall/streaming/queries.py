@@ -40,20 +40,37 @@ def file_stream(spark: SparkSession, source: str, schema: StructType, fmt: str =
     return reader.load(source)
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _start(spark: SparkSession, writer, available_now: bool, state_partitions: int | None) -> StreamingQuery:
+    """Start a streaming query whose state is split into ``state_partitions`` partitions.
+
+    A stream fixes its state partitioning when it first starts (restarts reuse the count kept in
+    its checkpoint) and adaptive execution does not resize it, so the count is chosen here:
+    the cluster's default parallelism unless given. The session's own setting is restored once
+    the query has taken its copy of the configuration.
+    """
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def append_to_files(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
-                    fmt: str = "parquet") -> StreamingQuery:
+                    fmt: str = "parquet", state_partitions: int | None = None) -> StreamingQuery:
     """Append a row stream to a file sink (exactly once per row across restarts)."""
     use_disk_state(df.sparkSession)
     writer = (df.writeStream.format(fmt).outputMode("append")
               .option("path", sink).option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    return _start(df.sparkSession, writer, available_now, state_partitions)
 
 
-def append_changes(df: DataFrame, changes: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def append_changes(df: DataFrame, changes: str, checkpoint: str, available_now: bool = True,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Run an aggregating stream in update mode, appending each batch's changed rows to ``changes``."""
     use_disk_state(df.sparkSession)
 
@@ -61,7 +78,7 @@ def append_changes(df: DataFrame, changes: str, checkpoint: str, available_now:
         batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(changes)
 
     writer = df.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return _start(df.sparkSession, writer, available_now, state_partitions)
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -168,14 +185,15 @@ def review_lateness_stream(raw: DataFrame) -> DataFrame:
         lateness, LATENESS_SCHEMA, "newest date", "append", "NoTimeout")
 
 
-def append_lateness(df: DataFrame, changes: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def append_lateness(df: DataFrame, changes: str, checkpoint: str, available_now: bool = True,
+                    state_partitions: int | None = None) -> StreamingQuery:
     use_disk_state(df.sparkSession)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(changes)
 
     writer = df.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return _start(df.sparkSession, writer, available_now, state_partitions)
 
 
 def read_lateness_audit(spark: SparkSession, changes: str) -> DataFrame:
