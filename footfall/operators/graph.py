@@ -26,6 +26,12 @@ def undirected(edges: DataFrame) -> DataFrame:
             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
 
 
+def _differs(a: DataFrame, b: DataFrame, cols: list[str]) -> bool:
+    """True when two duplicate-free tables differ, found with one full outer join."""
+    joined = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), cols, "full_outer")
+    return joined.where(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count() > 0
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     least_neighbour = both.groupBy("src").agg(F.min("dst").alias("m")).withColumn("m", F.least("m", "src"))
@@ -50,9 +56,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     current = _cut(undirected(edges))
     for _ in range(max_rounds):
         nxt = _cut(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = _differs(nxt, current, ["src", "dst"])
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError("connected components did not converge")
@@ -61,10 +67,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             .select("node", F.coalesce("component", "node").alias("component")))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
              max_iter: int = 500) -> DataFrame:
     """``(node, rank)``: PageRank with uniform teleport; mass of nodes without out-edges is spread
-    evenly. Iterates until the largest relative change of any rank is below ``tol``.
+    evenly. Iterates until the largest relative change of any rank is below ``tol``; the
+    remaining error is then about ``tol * damping / (1 - damping)`` relative.
 
     Each iteration is one join of the edges with the current ranks and one aggregation; the
     convergence test and the next dangling mass come from a single small action. The rank table
@@ -150,7 +157,7 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10) -> D
         best = votes.groupBy("node").agg(F.min_by("label", F.struct(-F.col("n"), F.col("label"))).alias("new"))
         nxt = labels.join(best, "node", "left").select("node", F.coalesce("new", "label").alias("label"))
         nxt = _cut(nxt)
-        if nxt.exceptAll(labels).limit(1).count() == 0:
+        if not _differs(nxt, labels, ["node", "label"]):
             labels = nxt
             break
         labels = nxt
