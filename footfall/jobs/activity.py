@@ -153,3 +153,9 @@ def similar_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five businesses with the most similar category sets, per business."""
     from footfall.plans.similar import similar_businesses as similar
     return similar(staging.stage_business(RawTables(spark, tables_dir).business))
+
+
+def review_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly mean review stars per business and the change from the year before."""
+    return vis.review_rating_drift(
+        staging.review_columns(RawTables(spark, tables_dir).review, ["business_id", "stars", "date"]))
