@@ -23,10 +23,10 @@ def to_day(c: Column | str) -> Column:
 
 
 def to_time(c: Column | str) -> Column:
-    """The timestamp of a trimmed ``yyyy-MM-dd HH:mm:ss`` string; NULL for anything else."""
+    """The wall-clock time (``TIMESTAMP_NTZ``) of a trimmed ``yyyy-MM-dd HH:mm:ss`` string; NULL
+    for anything else. Times carry no zone, so hours and days never shift with the session zone."""
     s = F.trim(col_of(c))
-    valid = s.rlike(TIME_PATTERN)
-    return F.when(valid, F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss")))
+    return F.when(s.rlike(TIME_PATTERN), s.try_cast("timestamp_ntz"))
 
 
 def iso_week(c: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.plans import businesses as biz
 from footfall.plans import checkins as chk
@@ -159,3 +160,10 @@ def review_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly mean review stars per business and the change from the year before."""
     return vis.review_rating_drift(
         staging.review_columns(RawTables(spark, tables_dir).review, ["business_id", "stars", "date"]))
+
+
+def tip_checkin_proximity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes from each tip to the nearest check-in at the same business on the same day."""
+    raw = RawTables(spark, tables_dir)
+    tips = raw.tip.distinct().withColumns({"user_id": F.lower("user_id"), "business_id": F.lower("business_id")})
+    return chk.tip_checkin_proximity(raw.checkin, tips)

@@ -90,3 +90,27 @@ def review_checkin_asof(reviews: DataFrame, daily: DataFrame) -> DataFrame:
     last = F.coalesce(same_month, F.col("before"))
     return joined.select("review_id", "business_id", "day", last.alias("last_checkin"),
                          F.datediff("day", last).cast("int").alias("days_since"))
+
+
+def tip_checkin_proximity(raw_checkins: DataFrame, tips: DataFrame) -> DataFrame:
+    """For each tip with a valid time: the nearest check-in time at the same business on the same
+    day (earlier or later) and the gap in minutes; NULL when that day has no check-in.
+
+    Check-in times travel as one sorted array per (business, day), so each tip meets only its own
+    business-day row in an equi-join.
+    """
+    times = (raw_checkins.distinct()
+             .select(lowercase("business_id").alias("business_id"), F.explode(F.split("date", ",")).alias("piece"))
+             .select("business_id", to_time("piece").alias("ts")).where(F.col("ts").isNotNull())
+             .groupBy("business_id", F.to_date("ts").alias("day"))
+             .agg(F.array_sort(F.collect_list("ts")).alias("times")))
+    rows = (tips.where(F.col("business_id").isNotNull())
+            .select("user_id", "business_id", to_time("date").alias("tip_time"))
+            .where(F.col("tip_time").isNotNull()).withColumn("day", F.to_date("tip_time")))
+    joined = rows.join(times, ["business_id", "day"], "left")
+    gap = lambda t: F.abs(F.timestamp_diff("SECOND", F.col("tip_time"), t))
+    nearest = F.aggregate(
+        "times", F.lit(None).cast("timestamp_ntz"),
+        lambda best, t: F.when(best.isNull() | (gap(t) < gap(best)), t).otherwise(best))
+    return joined.select("user_id", "business_id", "tip_time", nearest.alias("nearest_checkin")).withColumn(
+        "minutes", (gap(F.col("nearest_checkin")) / 60.0))
