@@ -97,3 +97,24 @@ def test_clean_tip_keeps_null_ids_and_fills_text(spark):
     tips = spark.createDataFrame([(None, "B1", "None", None, None), ("U1", "b1", "ok", "2020-01-01", 1)], schemas.TIP)
     rows = sorted(staging.clean_tip(tips).collect(), key=lambda r: r.text)
     assert rows[0].user_id is None and rows[0].text == "NA" and rows[0].date == "NA" and rows[0].business_id == "b1"
+
+
+def test_null_keys_never_join(spark, raw):
+    from footfall.sources import schemas
+    # made-up rows: a tip without an author and a visitor without an ID, on a day with a check-in
+    tips = raw["tip"].unionByName(spark.createDataFrame([(None, "Ab1", "anon", "2021-01-01 12:00:00", 0)], schemas.TIP))
+    users = raw["visitor"].unionByName(spark.createDataFrame(
+        [(None, "Ghost", None, "2015-01-01", "None", "", None, None, None, None, 1.0, *[None] * 11)], schemas.USER))
+    rows = reports.checkin_tip_detail(staging.clean_checkin(raw["checkin"]), staging.stage_tip(tips),
+                                      staging.clean_user(users), staging.stage_business(raw["business"])).collect()
+    assert len(rows) == 3 and all(r.user_name != "Ghost" for r in rows)
+
+
+def test_empty_inputs_give_empty_reports(spark, raw):
+    empty = {k: v.limit(0) for k, v in raw.items()}
+    c, t = staging.clean_checkin(empty["checkin"]), staging.stage_tip(empty["tip"])
+    u, b, r = staging.clean_user(empty["visitor"]), staging.stage_business(empty["business"]), staging.stage_review(empty["review"])
+    assert reports.checkin_tip_detail(c, t, u, b).count() == 0
+    assert reports.checkins_by_tipper_rating(c, t, u, b).count() == 0
+    assert reports.checkins_by_review_rating(c, r, b).count() == 0
+    assert reports.same_day_engagement(c, t, r, b).count() == 0
