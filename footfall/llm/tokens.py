@@ -14,10 +14,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept by each Python worker, at some 150 bytes each; beyond it, all are forgotten.
-MOST_WORDS = 600_000
+MOST_WORDS = 1_000_000
 #: White space as the tokenizers' patterns have it.
 _WHITE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-_UNSAFE = re.compile(f"^{_WHITE}|{_WHITE}$")
+_HAS_WHITE = re.compile(_WHITE)
 
 
 class WordEncoder:
@@ -31,31 +31,53 @@ class WordEncoder:
     def __init__(self, path: str, keeps_spaces: bool):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.space = " " if keeps_spaces else ""
+        self.keeps_spaces = keeps_spaces
         self.words: dict[str, bytes | None] = {}
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # bytes that each ID stands for
+        for token, i in self.tokenizer.get_vocab().items():
+            self.sizes[i] = len(token.removesuffix("</w>"))
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
+        """Encode the new words in one go and cut the IDs where the words' bytes end."""
         if len(self.words) > MOST_WORDS:
             self.words.clear()
         new = list({w for w in words if w not in self.words})
-        known = [w for w in new if not (self.space and (not w or _UNSAFE.search(w)))]
-        self.words.update(dict.fromkeys(new))
-        ids = self.tokenizer.encode_batch_fast([self.space + w for w in known], add_special_tokens=False)
-        self.words.update(zip(known, (np.array(x.ids, "<u4").tobytes() for x in ids)))
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if self.keeps_spaces:
+            plain = [w for w in new if w not in ("", "\n") and not _HAS_WHITE.search(w.removeprefix("\n"))]
+            self.words.update(dict.fromkeys(new))
+            units = [w if w[0] == "\n" else " " + w for w in plain]
+            text = "".join(units)
+        else:
+            plain = [w for w in new if w and not _HAS_WHITE.search(w)]
+            self.words.update((w, self._ids(w).tobytes()) for w in set(new).difference(plain))
+            text = " ".join(plain)
+            units = self.tokenizer.normalizer.normalize_str(text).split(" ")
+        if plain:
+            ids = self._ids(text)
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(u.encode()) for u in units])) + 1
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(plain, (4 * ends).tolist()):
+                self.words[word] = raw[start:end]
+                start = end
 
     def encode(self, text: str) -> bytes:
-        first, *words = text.split(" ")
+        if self.keeps_spaces:
+            first, *words = text.replace("\n", " \n").split(" ")
+            if not first or _HAS_WHITE.search(first):
+                return self._ids(text).tobytes()
+        else:
+            first, words = "", text.replace("\n", " ").split(" ")
         try:
             ids = list(map(self.words.__getitem__, words))
         except KeyError:
             self._learn(words)
             ids = list(map(self.words.__getitem__, words))
-        if None in ids or words and self.space and _UNSAFE.search(first or " "):
-            return self._whole(text)
-        return self._whole(first) + b"".join(ids)
+        if None in ids:
+            return self._ids(text).tobytes()
+        return (self._ids(first).tobytes() if first else b"") + b"".join(ids)
 
 
 @lru_cache(maxsize=2)
