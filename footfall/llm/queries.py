@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.balanced_packing import packed_documents
 from footfall.llm.bloom_dedup import exact_duplicates
 from footfall.llm.common import mapped, table
+from footfall.llm.context_tree import model_scores
 from footfall.llm.credential_grammar import find_secrets, joined
 from footfall.llm.robust_outliers import quality_verdicts
 from footfall.llm.signature_join import near_duplicates
@@ -22,6 +23,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(folds: int) -> Column:
+    """Whether a document is in the held-out one of so many folds by its ID; without an ID it isn't."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(False))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document by a context tree learned from nine tenths of them."""
+    return model_scores(table(spark, tables_dir, "documents"), _fold(10))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, fixed rules and robust outlier verdict of every document."""
     return quality_verdicts(table(spark, tables_dir, "documents"))
