@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from footfall.llm.balanced_packing import packed_documents
 from footfall.llm.bloom_dedup import exact_duplicates
+from footfall.llm.clause_grammar import toxicity
 from footfall.llm.common import mapped, table
 from footfall.llm.context_tree import model_scores
 from footfall.llm.credential_grammar import find_secrets, joined
+from footfall.llm.line_chunks import without_repeated_chunks
 from footfall.llm.robust_outliers import quality_verdicts
+from footfall.llm.segment_sampling import sampled_segmentations
 from footfall.llm.signature_join import near_duplicates
 from footfall.llm.token_archive import read_archive, write_archive
 from footfall.session import scratch_path
@@ -71,3 +74,18 @@ def archived_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-archive")
     write_archive(table(spark, tables_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"))
     return read_archive(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    return toxicity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), _fold(5))
+
+
+def documents_without_repeated_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the multi-line passages that an earlier document has."""
+    return without_repeated_chunks(table(spark, tables_dir, "documents"))
+
+
+def conversation_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two sampled segmentations of every conversation turn, for subword regularisation in fine-tuning."""
+    return sampled_segmentations(table(spark, tables_dir, "conversations"), ["conv_id", "turn"], tokenizer_file("piece_bpe_32k.model"))
