@@ -143,22 +143,64 @@ def triangle_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                       F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles")))
     return result
 
+#: Least rise of the modularity for which nodes go on moving between groups.
+MIN_GAIN = 1e-3
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
-    """``(node, label)`` by synchronous label propagation: each round a node takes the label most
-    frequent among its neighbours, ties going to the least label. Isolated nodes keep their own."""
+
+def _settled(nodes: DataFrame, both: DataFrame, ends: int) -> DataFrame:
+    """``(node, label, degree)`` after moving single nodes for as long as that raises the modularity
+    by over ``MIN_GAIN`` a round.
+
+    ``both`` has each edge in both directions with its weight. Each round, a random half of the nodes
+    may move, each to the neighbouring group with the best gain; as the other half rests, neighbours
+    don't just swap groups.
+    """
+    current = nodes.select("node", F.col("node").alias("label"), "degree")
+    best, highest, since, turn = current, -float("inf"), 0, 0
+    while since < 2:
+        near = both.join(current.select(F.col("node").alias("dst"), "label"), "dst").select(F.col("src").alias("node"), "label", "weight")
+        own = current.select("node", "label", F.lit(0).cast("long").alias("weight"))
+        totals = current.groupBy("label").agg(F.sum("degree").alias("total"))
+        options = (near.unionByName(own).groupBy("node", "label").agg(F.sum("weight").alias("weight")).join(totals, "label")
+                   .join(current.select("node", F.col("label").alias("own"), "degree"), "node"))
+        stays = F.col("label") == F.col("own")
+        gain = F.col("weight") - F.col("degree") * (F.col("total") - F.when(stays, F.col("degree")).otherwise(0)) / ends
+        moved = options.groupBy("node", "own", "degree").agg(
+            F.max_by("label", F.struct(F.round(gain, 9), stays, "label")).alias("target"), F.sum(F.when(stays, F.col("weight"))).alias("inside"))
+        may = F.pmod(F.xxhash64("node", F.lit(turn // 2)), F.lit(2)) == turn % 2
+        following = _cut(moved.select("node", F.when(may, F.col("target")).otherwise(F.col("own")).alias("label"), "degree", "inside"))
+        modularity = (following.agg(F.sum("inside")).first()[0] / ends - totals.agg(F.sum(F.pow(F.col("total") / ends, 2))).first()[0])
+        if modularity > highest + MIN_GAIN:
+            best, highest, since = current, modularity, 0
+        else:
+            since += 1
+        current, turn = following.select("node", "label", "degree"), turn + 1
+    return best
+
+
+def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, label)``: groups with more edges inside than their degrees would give by chance.
+
+    Follows the Louvain method (Blondel et al. 2008): nodes move between groups while that raises
+    the modularity; then each group becomes one node, and this repeats until no groups join.
+    Nodes without edges stay alone.
+    """
     und = undirected(edges)
-    both = und.unionByName(und.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = _cut(both)
+    both = _cut(und.unionByName(und.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).withColumn("weight", F.lit(1).cast("long")))
+    ends = both.count()
     labels = _cut(nodes.select("node", F.col("node").alias("label")))
-    for i in range(rounds):
-        votes = (both.join(labels.select(F.col("node").alias("dst"), "label"), "dst")
-                 .groupBy(F.col("src").alias("node"), "label").agg(F.count(F.lit(1)).alias("n")))
-        best = votes.groupBy("node").agg(F.min_by("label", F.struct(-F.col("n"), F.col("label"))).alias("new"))
-        nxt = labels.join(best, "node", "left").select("node", F.coalesce("new", "label").alias("label"))
-        nxt = _cut(nxt)
-        if not _differs(nxt, labels, ["node", "label"]):
-            labels = nxt
-            break
-        labels = nxt
-    return labels
+    if not ends:
+        return labels
+    level = _cut(both.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree")))
+    groups = level.count()
+    while True:
+        settled = _settled(level, both, ends)
+        names = settled.select("node", F.col("label").alias("group"))
+        labels = _cut(labels.join(names.withColumnRenamed("node", "label"), "label", "left").select("node", F.coalesce("group", "label").alias("label")))
+        level = _cut(settled.groupBy(F.col("label").alias("node")).agg(F.sum("degree").alias("degree")))
+        if (fewer := level.count()) == groups:
+            return labels
+        groups = fewer
+        src, dst = (names.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group")) for end in ("src", "dst"))
+        both = _cut(both.join(src, "src").join(dst, "dst").where("src_group <> dst_group")
+                    .groupBy(F.col("src_group").alias("src"), F.col("dst_group").alias("dst")).agg(F.sum("weight").alias("weight")))

@@ -1,13 +1,8 @@
 """Businesses with the most similar category sets (Jaccard index), five per business, exactly.
 
-No pairs are formed inside a shared category. For a business with set A and another with set T,
-the similarity depends only on |A n T| and |T|; within one (A n T, |T|) class the order is by ID.
-So it is enough to know, for every non-empty subset S and size t, the few smallest IDs of
-businesses whose set contains S and has size t: among the first ``2k + 1`` of them, either ``k``
-belong to classes with a larger intersection (which already beat the whole class), or the first
-``k`` class members are there (the one extra allows for the business itself). Each business
-then looks up its own subsets only. Work grows with 2^(set size) per business, not with how many
-businesses share a category.
+Businesses with equal sets are one class. Each class first meets a few classes per category, which
+gives a lower bound for the similarity of its last place. A class at or above that bound shares so
+many categories that it has one of the rarest few; only those are looked up in full.
 """
 
 from __future__ import annotations
@@ -16,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.plans.businesses import category_list
+from footfall.session import checkpoint_root
 
 TOP = 5
-
-# All non-empty subsets of the sorted array ``cats``, each in sorted order.
-SUBSETS = "transform(sequence(1, cast(pow(2, size(cats)) AS int) - 1), m -> filter(cats, (x, i) -> ((m >> i) & 1) = 1))"
+#: Classes per category that the first look meets.
+FIRST_LOOK = 10
 
 
 def category_sets(businesses: DataFrame) -> DataFrame:
@@ -30,21 +25,45 @@ def category_sets(businesses: DataFrame) -> DataFrame:
     return sets.where(F.size("cats") > 0)
 
 
+def _ranked(pairs: DataFrame, classes: DataFrame, places: int) -> DataFrame:
+    """The first ``places`` businesses for each class ``a``, by similarity, then ID."""
+    a = classes.select(F.col("class").alias("a"), F.col("cats").alias("cats_a"))
+    b = classes.select(F.col("class").alias("b"), F.col("cats").alias("cats_b"), "ids")
+    common = F.size(F.array_intersect("cats_a", "cats_b"))
+    scored = (pairs.join(a, "a").join(b, "b")
+              .select("a", (common / (F.size("cats_a") + F.size("cats_b") - common)).alias("similarity"), F.explode("ids").alias("other_id")))
+    order = Window.partitionBy("a").orderBy(F.desc("similarity"), "other_id")
+    return scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+
+
 def similar_businesses(businesses: DataFrame, k: int = TOP) -> DataFrame:
     """``(business_id, rank, other_id, similarity)`` for the ``k`` most similar other businesses."""
-    sets = category_sets(businesses).persist()
-    subsets = sets.select("business_id", F.size("cats").alias("t"), F.explode(F.expr(SUBSETS)).alias("s"))
-    keep = 2 * k + 1
-    smallest = (subsets.withColumn("r", F.row_number().over(Window.partitionBy("s", "t").orderBy("business_id")))
-                .where(F.col("r") <= keep).select("s", F.col("business_id").alias("other_id")))
-    candidates = (subsets.select("business_id", "s").join(smallest, "s")
-                  .where(F.col("business_id") != F.col("other_id")).select("business_id", "other_id").distinct())
-    a = sets.select("business_id", F.col("cats").alias("a"))
-    t = sets.select(F.col("business_id").alias("other_id"), F.col("cats").alias("b"))
-    inter = F.size(F.array_intersect("a", "b"))
-    scored = (candidates.join(a, "business_id").join(t, "other_id")
-              .select("business_id", "other_id", (inter / (F.size("a") + F.size("b") - inter)).alias("similarity"))
-              .where(F.col("similarity") > 0))
-    ranked = scored.withColumn("rank", F.row_number().over(
-        Window.partitionBy("business_id").orderBy(F.desc("similarity"), "other_id")))
-    return ranked.where(F.col("rank") <= k).select("business_id", F.col("rank").cast("int"), "other_id", "similarity")
+    checkpoint_root(businesses.sparkSession)
+    sets = category_sets(businesses).checkpoint()
+    # A business may be on its own class's list, hence one place more.
+    first = Window.partitionBy("cats").orderBy("business_id")
+    classes = (sets.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
+               .groupBy("cats").agg(F.array_sort(F.collect_list("business_id")).alias("ids"))
+               .select(F.col("ids")[0].alias("class"), "cats", "ids").checkpoint())
+    posts = classes.select("class", F.size("cats").alias("size"), F.explode("cats").alias("cat"))
+    posts = posts.join(posts.groupBy("cat").agg(F.count(F.lit(1)).alias("uses")), "cat").checkpoint()
+
+    met = posts.withColumn("n", F.row_number().over(Window.partitionBy("cat").orderBy("size", "class"))).where(F.col("n") <= FIRST_LOOK)
+    pairs = posts.select("cat", F.col("class").alias("a")).join(met.select("cat", F.col("class").alias("b")), "cat").select("a", "b")
+    pairs = pairs.unionByName(classes.select(F.col("class").alias("a"), F.col("class").alias("b"))).distinct()
+    bounds = _ranked(pairs, classes, k + 1).where(F.col("place") == k + 1).select(F.col("a").alias("class"), F.col("similarity").alias("bound"))
+
+    bounded = posts.join(bounds, "class", "left").withColumn("bound", F.coalesce("bound", F.lit(0.0)))
+    rarity = F.row_number().over(Window.partitionBy("class").orderBy("uses", "cat"))
+    needed = F.greatest(F.lit(1), F.ceil(F.col("bound") * F.col("size") - 1e-9))
+    looked_up = bounded.withColumn("rarity", rarity).where(F.col("rarity") <= F.col("size") - needed + 1)
+    other = posts.select("cat", F.col("class").alias("b"), F.col("size").alias("size_b"))
+    fits = (F.col("size_b") >= F.col("bound") * F.col("size") - 1e-9) & (F.col("size") >= F.col("bound") * F.col("size_b") - 1e-9)
+    pairs = looked_up.join(other, "cat").where(fits).select(F.col("class").alias("a"), "b").distinct()
+
+    best = _ranked(pairs, classes, k + 1).drop("place")
+    members = sets.join(classes.select("cats", F.col("class").alias("a")), "cats").select("business_id", "a")
+    order = Window.partitionBy("business_id").orderBy(F.desc("similarity"), "other_id")
+    return (members.join(best, "a").where(F.col("business_id") != F.col("other_id"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("business_id", "rank", "other_id", "similarity"))

@@ -87,7 +87,8 @@ def test_approx_distinct_reviewers_bounds(spark, sf001):
 
 def test_quantiles_within_rank_bounds(spark, sf001):
     reviews = staging.stage_review(RawTables(spark, sf001).review)
-    got = {r.stars: r for r in sketches.approx_review_length_quantiles(reviews).collect()}
+    sizes = staging.review_text_sizes(RawTables(spark, sf001).review)
+    got = {r.stars: r for r in sketches.approx_review_length_quantiles(sizes).collect()}
     lengths = {}
     for r in reviews.select("stars", F.length("text").alias("n")).collect():
         lengths.setdefault(r.stars, []).append(r.n)
@@ -189,3 +190,23 @@ def test_star_prediction_beats_majority_share(spark, sf001):
     assert q.test_rows == preds.count() > 0
     assert q.accuracy >= q.majority_share + 0.10
     assert preds.where("predicted_stars < 1 or predicted_stars > 5").count() == 0
+
+
+def test_similar_businesses_with_forty_categories(spark):
+    from footfall.plans.similar import similar_businesses
+
+    # made-up businesses: one with 40 categories, others with ever fewer of them
+    rows = [(f"b{n:02d}", ", ".join(f"c{i:02d}" for i in range(n))) for n in (40, 36, 20, 10, 5, 2, 1)]
+    found = similar_businesses(spark.createDataFrame(rows, "business_id string, categories string")).where("business_id = 'b40'")
+    assert [(r.other_id, r.similarity) for r in found.orderBy("rank").collect()] == [("b36", 0.9), ("b20", 0.5), ("b10", 0.25), ("b05", 0.125), ("b02", 0.05)]
+
+
+def test_communities_recover_planted_groups(spark):
+    from footfall.operators.graph import communities
+
+    # two made-up rings of ten friends with all chords of length 2 and 3, joined by one edge
+    edges = [(f"{g}{i}", f"{g}{(i + d) % 10}") for g in "ab" for i in range(10) for d in (1, 2, 3)] + [("a0", "b0")]
+    nodes = spark.createDataFrame([(f"{g}{i}",) for g in "ab" for i in range(10)] + [("alone",)], "node string")
+    found = {r.node: r.label for r in communities(nodes, spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert {frozenset(n for n in found if found[n] == label) for label in found.values()} == {
+        frozenset(f"a{i}" for i in range(10)), frozenset(f"b{i}" for i in range(10)), frozenset(["alone"])}
