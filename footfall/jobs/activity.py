@@ -128,7 +128,7 @@ def business_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_text_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stars value: reviews, mean characters and words, longest text."""
-    return vis.review_text_stats(staging.review_columns(RawTables(spark, tables_dir).review, ["stars", "text"]))
+    return vis.review_text_stats(staging.review_text_sizes(RawTables(spark, tables_dir).review))
 
 
 def top_reviewers_by_votes(spark: SparkSession, tables_dir: str) -> DataFrame:

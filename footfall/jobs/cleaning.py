@@ -4,11 +4,12 @@
 its exact repeats collapse once (persisted, since both the checks and the cleaning read them),
 its checks are computed, and its cleaned table is written as a complete-or-absent dataset. A
 restarted run (``resume=True``) keeps datasets a stopped run finished and writes the others
-anew; unfinished attempts are never read.
+anew, and returns the written checks of both; unfinished writes are never read.
 """
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -33,6 +34,7 @@ DATASETS = {
 }
 # Prefix of the datasets holding each entity's check results.
 QUALITY = "quality"
+CHECKS = "check string, result string"
 SUMMARY = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("rows_written", T.LongType())])
 
 
@@ -86,27 +88,25 @@ def check_records(checks: dict[str, DataFrame]) -> DataFrame:
 
 @dataclass
 class CleaningResult:
+    """Rows written, and for each dataset its check results as ``(check, result)``."""
+
     summary: DataFrame
-    paths: dict[str, str]
-    checks: dict[str, dict[str, DataFrame]] = field(default_factory=dict)
+    checks: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def _clean_and_write(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, name: str, replace: bool,
-                     resume: bool) -> tuple[str, int, str, dict[str, DataFrame]]:
-    table, plan, schema = DATASETS[name]
+                     resume: bool) -> tuple[str, int]:
+    table, plan, _ = DATASETS[name]
     source = raw[table]
-    path = jsonl.complete_attempt(spark, out_dir, name) if resume else None
-    checks: dict[str, DataFrame] = {}
-    if path is None:
-        deduped = source.distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            checks = entity_checks(name, source, deduped, raw.get("visitor"))
-            jsonl.json_sink(check_records(checks), out_dir, f"{QUALITY}.{name}", replace=replace or resume)
-            path = jsonl.json_sink(plan(deduped), out_dir, name, replace=replace or resume)
-        finally:
-            deduped.unpersist()
-    rows = spark.read.schema(schema).json(path).count()
-    return name, rows, path, checks
+    if resume and jsonl.is_complete(spark, out_dir, name):
+        return name, jsonl.count_rows(spark, out_dir, name)
+    deduped = source.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checks = entity_checks(name, source, deduped, raw.get("visitor"))
+        jsonl.json_sink(check_records(checks), out_dir, f"{QUALITY}.{name}", replace=replace or resume)
+        return name, jsonl.json_sink(plan(deduped), out_dir, name, replace=replace or resume)
+    finally:
+        deduped.unpersist()
 
 
 def run_cleaning(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, replace: bool = False,
@@ -125,9 +125,8 @@ def run_cleaning(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, r
             raise FileExistsError(f"datasets {existing} already exist below {out_dir}")
     with ThreadPoolExecutor(max_workers=len(datasets)) as pool:
         done = list(pool.map(lambda n: _clean_and_write(spark, raw, out_dir, n, replace, resume), datasets))
-    counts = [(name, rows) for name, rows, _, _ in done]
-    return CleaningResult(spark.createDataFrame(counts, SUMMARY), {n: p for n, _, p, _ in done},
-                          {n: c for n, _, _, c in done})
+    checks = {n: jsonl.read_dataset(spark, out_dir, f"{QUALITY}.{n}", CHECKS) for n in datasets}
+    return CleaningResult(spark.createDataFrame(done, SUMMARY), checks)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -172,21 +171,31 @@ def clean_tip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_export_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned businesses written as JSON Lines in several files and read back with the declared schema."""
+    """Cleaned businesses written as JSON Lines and read back with the declared schema."""
     out = scratch_path(spark, "export")
-    cleaned = staging.clean_business(RawTables(spark, tables_dir).business).repartition(4)
+    cleaned = staging.clean_business(RawTables(spark, tables_dir).business)
     jsonl.json_sink(cleaned, out, "business")
     return jsonl.read_dataset(spark, out, "business", schemas.CLEAN_BUSINESS)
 
 
 def ingest_business_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed raw JSON business lines with typed fields, nested maps and a type-mismatch flag."""
-    return ingest.ingest_business_json(RawTables(spark, tables_dir).business_json)
+    """Parsed raw JSON business lines with typed fields, nested maps and a type-mismatch flag.
+
+    Malformed lines are written aside; see :func:`ingest_lines`.
+    """
+    return ingest_lines(RawTables(spark, tables_dir).business_json, scratch_path(spark, "ingest"))[0]
+
 
+def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
+    """The parsed lines and the number of malformed ones.
 
-def malformed_business_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw JSON business lines that are not one JSON object."""
-    return ingest.quarantine(RawTables(spark, tables_dir).business_json)
+    Malformed lines are written with their ``line_id`` as the dataset ``malformed_lines`` below
+    ``out_dir``; their number is logged as a warning.
+    """
+    malformed = jsonl.json_sink(ingest.quarantine(lines), out_dir, "malformed_lines")
+    if malformed:
+        logging.getLogger(__name__).warning("%d malformed lines are in %s/malformed_lines", malformed, out_dir)
+    return ingest.ingest_business_json(lines), malformed
 
 
 def clean_business_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:

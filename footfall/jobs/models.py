@@ -18,7 +18,7 @@ def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_review_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile review length per stars value."""
     return sketches.approx_review_length_quantiles(
-        staging.review_columns(RawTables(spark, tables_dir).review, ["stars", "text"]))
+        staging.review_text_sizes(RawTables(spark, tables_dir).review))
 
 
 def approx_heavy_checkin_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:

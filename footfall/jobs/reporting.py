@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.operators.relational import sort_rows
 from footfall.plans import reports, staging
+from footfall.session import scratch_path
+from footfall.sources import jsonl
 from footfall.sources.tables import RawTables
 
 
@@ -19,6 +22,13 @@ def _tip_days(raw: RawTables) -> DataFrame:
     return staging.by_business_day(raw.tip, staging.stage_tip)
 
 
+def _written(report: DataFrame, name: str) -> DataFrame:
+    """Write a report as a JSON Lines dataset in its order, and return it as read back in that order."""
+    out = scratch_path(report.sparkSession, "report")
+    jsonl.json_sink(report, out, name)
+    return sort_rows(jsonl.read_dataset(report.sparkSession, out, name, report.schema), reports.REPORT_ORDER)
+
+
 def stage_business(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Businesses prepared for the reports: deduplicated, IDs, city, state, coordinates and categories normalised, nested records dropped."""
     return staging.stage_business(RawTables(spark, tables_dir).business)
@@ -37,25 +47,25 @@ def stage_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 def checkin_tip_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every same-day pairing of a check-in and a tip, with business details and the tip author."""
     raw = RawTables(spark, tables_dir)
-    return reports.checkin_tip_detail(staging.clean_checkin(raw.checkin), _tip_days(raw),
+    return _written(reports.checkin_tip_detail(staging.clean_checkin(raw.checkin), _tip_days(raw),
                                       staging.user_columns(raw.visitor, ["name", "average_stars"]),
-                                      staging.stage_business(raw.business))
+                                      staging.stage_business(raw.business)), "checkin_tip_detail")
 
 
 def checkins_by_tipper_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Same-day check-in and tip pairings counted per business name, stars, day and the author's average stars."""
     raw = RawTables(spark, tables_dir)
-    return reports.checkins_by_tipper_rating(staging.clean_checkin(raw.checkin), _tip_days(raw),
+    return _written(reports.checkins_by_tipper_rating(staging.clean_checkin(raw.checkin), _tip_days(raw),
                                              staging.user_columns(raw.visitor, ["average_stars"]),
-                                             staging.stage_business(raw.business))
+                                             staging.stage_business(raw.business)), "checkins_by_tipper_rating")
 
 
 def checkins_by_review_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Same-day check-in and review pairings counted per business name, stars, day and review stars."""
     raw = RawTables(spark, tables_dir)
-    return reports.checkins_by_review_rating(staging.clean_checkin(raw.checkin),
+    return _written(reports.checkins_by_review_rating(staging.clean_checkin(raw.checkin),
                                              _review_days(raw, ["stars"]),
-                                             staging.stage_business(raw.business))
+                                             staging.stage_business(raw.business)), "checkins_by_review_rating")
 
 
 def top_checkin_review_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,10 +57,9 @@ def run_reporting(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str,
         built = build_reports(staged)
 
         def write(name: str) -> tuple[str, int]:
-            path = jsonl.complete_attempt(spark, out_dir, name) if resume else None
-            if path is None:
-                path = jsonl.json_sink(built[name], out_dir, name, replace=replace or resume)
-            return name, spark.read.schema(built[name].schema).json(path).count()
+            if resume and jsonl.is_complete(spark, out_dir, name):
+                return name, jsonl.count_rows(spark, out_dir, name)
+            return name, jsonl.json_sink(built[name], out_dir, name, replace=replace or resume)
 
         if not replace and not resume:
             existing = [n for n in REPORTS if jsonl.is_complete(spark, out_dir, n)]

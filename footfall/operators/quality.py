@@ -161,7 +161,7 @@ def table_profile(df: DataFrame, key: str, table_name: str, max_key_length: int
         (nulls * F.col("_copies")).alias("_nulls"),
     )
     return per_row.agg(
-        F.sum("_copies").alias("rows"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_copies"))), F.lit(0)).alias("key_nulls"),
         F.count_distinct("_key").alias("key_distinct"),

@@ -72,7 +72,8 @@ def business_features(cleaned: DataFrame, reviews: DataFrame, daily: DataFrame)
         F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("review_stars"),
         F.max("date").alias("last_review"), F.min("date").alias("first_review"))
     visits = daily.groupBy("business_id").agg(F.sum("checkins").alias("checkins"), F.max("day").alias("last_checkin"))
-    horizon = F.lit(dt.date(2022, 1, 18))
+    days = reviews.agg(F.max("date").alias("day")).unionAll(daily.agg(F.max("day")))
+    latest = F.lit(days.agg(F.max("day")).first()[0]).cast("date")
     joined = profile.join(hours, "business_id", "left").join(activity, "business_id", "left").join(visits, "business_id", "left")
     return joined.select(
         "business_id", "is_open", *ATTRIBUTE_FIELDS,
@@ -82,10 +83,10 @@ def business_features(cleaned: DataFrame, reviews: DataFrame, daily: DataFrame)
         F.coalesce("open_days", F.lit(0)).cast("double").alias("open_days"),
         F.log1p(F.coalesce("reviews", F.lit(0))).alias("log_reviews"),
         F.coalesce("review_stars", F.lit(0.0)).alias("review_stars"),
-        F.coalesce(F.datediff(horizon, "last_review"), F.lit(4000)).cast("double").alias("days_since_review"),
+        F.coalesce(F.datediff(latest, "last_review"), F.lit(4000)).cast("double").alias("days_since_review"),
         F.coalesce(F.datediff("last_review", "first_review"), F.lit(0)).cast("double").alias("review_span"),
         F.log1p(F.coalesce("checkins", F.lit(0))).alias("log_checkins"),
-        F.coalesce(F.datediff(horizon, "last_checkin"), F.lit(4000)).cast("double").alias("days_since_checkin"),
+        F.coalesce(F.datediff(latest, "last_checkin"), F.lit(4000)).cast("double").alias("days_since_checkin"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import quality as q
 from footfall.operators.quality import DATE, FLOAT, INT, TEXT
+from footfall.plans.staging import copies_by_key
 from footfall.sources.schemas import COMPLIMENT_FIELDS
 
 # Expected types checked per entity.
@@ -54,6 +56,17 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _distinct(tables: dict[str, DataFrame], name: str, cols: Iterable[str]) -> DataFrame:
+    """A table without exact repeats, with at least ``cols``.
+
+    Reviews and visitors that are equal in their key are copies, so these columns decide and wide
+    ones, such as review texts, stay out of the shuffle.
+    """
+    if name in ("review", "visitor"):
+        return copies_by_key(tables[name], ENTITY_KEYS[name], list(cols)).distinct()
+    return tables[name].distinct()
+
+
 def type_conformance(business: DataFrame, review: DataFrame, visitor: DataFrame, tip: DataFrame) -> DataFrame:
     """Per entity: rows whose checked columns all convert, rows where none does, rows where some fail.
 
@@ -61,7 +74,8 @@ def type_conformance(business: DataFrame, review: DataFrame, visitor: DataFrame,
     """
     parts = [
         ("business", business, BUSINESS_TYPES),
-        ("review", review.distinct(), REVIEW_TYPES),
+        # a text converts if there is one, so its presence stands for it in the shuffle
+        ("review", review.withColumn("text", F.when(F.col("text").isNotNull(), F.lit(""))).distinct(), REVIEW_TYPES),
         ("user", visitor.distinct(), USER_TYPES),
         ("tip", tip.distinct(), TIP_TYPES),
     ]
@@ -74,12 +88,12 @@ def is_open_domain_check(business: DataFrame) -> DataFrame:
 
 
 def overlong_ids(tables: dict[str, DataFrame]) -> DataFrame:
-    return union_all([q.overlong_values(tables[name].distinct(), limits, name)
+    return union_all([q.overlong_values(_distinct(tables, name, limits), limits, name)
                       for name, limits in OVERLONG_LIMITS.items()])
 
 
 def key_uniqueness(tables: dict[str, DataFrame]) -> DataFrame:
-    return union_all([q.key_uniqueness(tables[name].distinct(), key, name) for name, key in ENTITY_KEYS.items()])
+    return union_all([q.key_uniqueness(_distinct(tables, name, [key]), key, name) for name, key in ENTITY_KEYS.items()])
 
 
 def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -98,7 +112,7 @@ def tip_author_coverage(tip: DataFrame, visitor: DataFrame) -> DataFrame:
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     rows = []
     for entity, col, target_table, target_col in REFERENCES:
-        counts = q.reference_orphans(tables[entity].distinct(), col, tables[target_table], target_col)
+        counts = q.reference_orphans(_distinct(tables, entity, [col]), col, tables[target_table], target_col)
         rows.append(counts.select(F.lit(entity).alias("entity"), F.lit(col).alias("column_name"),
                                   F.lit(f"{target_table}.{target_col}").alias("target"), "rows", "null_refs", "orphans"))
     return union_all(rows)

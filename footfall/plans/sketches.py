@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.text import lowercase
 
-# log2 of the HLL sketch size: about 1.6% standard error; groups with few distinct values stay
+# log2 of the HLL sketch size: about 0.8% standard error; groups with few distinct values stay
 # in the sketch's exact list and set modes.
-HLL_LG_K = 12
+HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -26,11 +26,10 @@ def approx_distinct_reviewers(reviews: DataFrame, lg_k: int = HLL_LG_K) -> DataF
 
 
 def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per stars value: exact row count and approximate median, 90th and 99th percentile text length."""
-    sized = reviews.select("stars", F.length("text").alias("length"))
-    agg = sized.groupBy("stars").agg(
+    """Per stars value: exact row count and approximate median, 90th and 99th percentile of ``chars``."""
+    agg = reviews.groupBy("stars").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("length", list(QUANTILES), accuracy).alias("q"))
+        F.percentile_approx("chars", list(QUANTILES), accuracy).alias("q"))
     return agg.select("stars", "n", *[F.col("q")[i].cast("long").alias(name)
                                       for i, name in enumerate(("p50", "p90", "p99"))])
 

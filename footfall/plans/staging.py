@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import to_day
-from footfall.functions.text import lowercase, normalize_place_name, recode, sentinel_or_null_to
+from footfall.functions.text import lowercase, normalize_place_name, recode, sentinel_or_null_to, word_count
 from footfall.operators.relational import flatten_structs, sentinel_and_null_to_missing, string_columns
 
 # State code recoding applied to businesses.
@@ -98,6 +98,15 @@ def stage_review(raw: DataFrame) -> DataFrame:
     return staged_review_rows(raw.distinct())
 
 
+def review_text_sizes(raw: DataFrame) -> DataFrame:
+    """``(review_id, stars, chars, words)`` of the staged reviews.
+
+    Texts are measured before repeats collapse, so only their sizes are shuffled.
+    """
+    text = sentinel_or_null_to("text")
+    return raw.select("review_id", "stars", F.length(text).alias("chars"), word_count(text).alias("words")).distinct()
+
+
 def review_columns(raw: DataFrame, cols: list[str]) -> DataFrame:
     """Staged reviews restricted to ``cols`` (plus ``review_id``), deduplicated on that projection."""
     return stage_review(copies_by_key(raw, "review_id", cols))

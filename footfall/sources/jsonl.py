@@ -1,25 +1,24 @@
 """JSON Lines input and output with complete-or-absent datasets.
 
-A dataset ``<location>/<name>`` holds one folder per write attempt, ``run-<time>-<id>``, written
-by Spark's file committer. Spark publishes a ``_SUCCESS`` marker only after every task has
-committed, so an attempt without the marker is a write that stopped partway. Readers take the
-newest attempt that has the marker; an unfinished attempt is never read, and nothing written by
-an earlier run is deleted. Within an attempt, part files follow the order of the written rows.
+A dataset is the folder ``<location>/<name>``; any reader gets exactly its rows from that path. It is
+written next to the datasets and moved to its name when Spark has committed all of it, so a write
+that stops partway is never read. A replaced dataset, or a folder of that name without Spark's
+``_SUCCESS`` marker, is moved to ``<location>/_replaced``, which readers skip; nothing is deleted.
+Part files follow the order of the written rows.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.session import join_path
 from footfall.sources import files
 
 SUCCESS = "_SUCCESS"
-RUN_PREFIX = "run-"
 
 
 def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -30,46 +29,35 @@ def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
-def attempts(spark: SparkSession, location: str, name: str) -> list[str]:
-    return [d for d in files.child_dirs(spark, join_path(location, name)) if d.startswith(RUN_PREFIX)]
-
-
-def complete_attempt(spark: SparkSession, location: str, name: str) -> str | None:
-    """Path of the newest finished attempt of a dataset, or None."""
-    for run in sorted(attempts(spark, location, name), reverse=True):
-        path = join_path(location, name, run)
-        if files.exists(spark, join_path(path, SUCCESS)):
-            return path
-    return None
-
-
 def is_complete(spark: SparkSession, location: str, name: str) -> bool:
-    return complete_attempt(spark, location, name) is not None
+    return files.exists(spark, join_path(location, name, SUCCESS))
 
 
-def _new_attempt(location: str, name: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[1:].replace(".", "")
-    return join_path(location, name, f"{RUN_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")
+def json_sink(df: DataFrame, location: str, name: str, replace: bool = False) -> int:
+    """Write ``df`` as the dataset ``name`` below ``location`` and return the number of rows.
 
-
-def json_sink(df: DataFrame, location: str, name: str, replace: bool = False, single_file: bool = False) -> str:
-    """Write ``df`` as the dataset ``name`` below ``location`` and return the attempt folder.
-
-    An existing finished dataset is an error unless ``replace`` is set; the new attempt then
-    supersedes it for readers. Write errors propagate. NULL fields are omitted from records.
+    An existing finished dataset is an error unless ``replace`` is set. Write errors propagate.
+    NULL fields are omitted from records. Rows are counted by the write itself.
     """
     spark = df.sparkSession
     if not replace and is_complete(spark, location, name):
         raise FileExistsError(f"dataset {name} already exists below {location}")
-    path = _new_attempt(location, name)
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").json(path)
-    return path
+    written, attempt = Observation(), f"{name}-{uuid.uuid4().hex[:12]}"
+    path, new = join_path(location, name), join_path(location, "_writing", attempt)
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.json(new)
+    if files.exists(spark, path):
+        files.move(spark, path, join_path(location, "_replaced", attempt))
+    files.move(spark, new, path)
+    return written.get["rows"]
+
+
+def read_dataset(spark: SparkSession, location: str, name: str, schema: T.StructType | str) -> DataFrame:
+    """Read a finished dataset with its declared schema."""
+    if not is_complete(spark, location, name):
+        raise FileNotFoundError(f"no finished dataset {name} below {location}")
+    return spark.read.schema(schema).json(join_path(location, name))
 
 
-def read_dataset(spark: SparkSession, location: str, name: str, schema: T.StructType) -> DataFrame:
-    """Read the newest finished attempt of a dataset with its declared schema."""
-    path = complete_attempt(spark, location, name)
-    if path is None:
-        raise FileNotFoundError(f"no finished dataset {name} below {location}")
-    return spark.read.schema(schema).json(path)
+def count_rows(spark: SparkSession, location: str, name: str) -> int:
+    """Rows of a dataset, counted as lines."""
+    return spark.read.text(join_path(location, name)).count()

@@ -40,13 +40,13 @@ def test_run_cleaning_writes_counts_and_refuses_overwrite(spark, sf001, tmp_path
 def test_unfinished_attempt_is_never_read_and_resume_replaces_it(spark, sf001, tmp_path):
     raw = cleaning._raw(spark, sf001)
     out = _out(tmp_path)
-    path = jsonl.json_sink(staging.clean_tip(raw["tip"]).limit(5), out, "tip")
-    files.delete_own(spark, join_path(path, jsonl.SUCCESS))
+    assert jsonl.json_sink(staging.clean_tip(raw["tip"]).limit(5), out, "tip") == 5
+    files.delete_own(spark, join_path(out, "tip", jsonl.SUCCESS))
     assert not jsonl.is_complete(spark, out, "tip")
     with pytest.raises(FileNotFoundError):
         jsonl.read_dataset(spark, out, "tip", schemas.CLEAN_TIP)
     cleaning.run_cleaning(spark, raw, out, resume=True, datasets=("tip",))
-    back = jsonl.read_dataset(spark, out, "tip", schemas.CLEAN_TIP)
+    back = spark.read.schema(schemas.CLEAN_TIP).json(join_path(out, "tip"))
     assert_same_rows(back.collect(), staging.clean_tip(raw["tip"]).collect())
 
 
@@ -55,12 +55,12 @@ def test_reporting_restart_equals_one_run(spark, sf001, tmp_path):
     one = {r.report: r.rows_written for r in reporting_job.run_reporting(spark, raw, _out(tmp_path)).collect()}
     out = _out(tmp_path)
     built = reporting_job.build_reports(reporting_job.staged_inputs(raw))
-    path = jsonl.json_sink(built["checkins_by_review_rating"], out, "checkins_by_review_rating")
-    files.delete_own(spark, join_path(path, jsonl.SUCCESS))
+    jsonl.json_sink(built["checkins_by_review_rating"], out, "checkins_by_review_rating")
+    files.delete_own(spark, join_path(out, "checkins_by_review_rating", jsonl.SUCCESS))
     again = {r.report: r.rows_written for r in reporting_job.run_reporting(spark, raw, out, resume=True).collect()}
     assert again == one
     back = spark.read.schema(built["checkins_by_review_rating"].schema).json(
-        jsonl.complete_attempt(spark, out, "checkins_by_review_rating"))
+        join_path(out, "checkins_by_review_rating"))
     assert_same_rows(back.collect(), built["checkins_by_review_rating"].collect())
 
 
@@ -71,7 +71,7 @@ def test_json_round_trip_keeps_every_value(spark, odd):
     assert back.exceptAll(cleaned).count() == 0 and cleaned.exceptAll(back).count() == 0
 
 
-def test_ingest_quarantines_malformed_lines(spark):
+def test_ingest_quarantines_malformed_lines(spark, tmp_path):
     # made-up JSON lines: good, padded, wrong types, truncated, not JSON, empty, two objects
     lines = [
         (1, '{"business_id": "b1", "name": "A", "stars": 4.5, "review_count": 3, "is_open": 1,'
@@ -92,7 +92,20 @@ def test_ingest_quarantines_malformed_lines(spark):
     r3 = rows[3]
     assert (r3.stars, r3.review_count, r3.is_open, r3.name, r3.bad_types) == (None, None, None, None, True)
     assert rows[8].attributes is None and rows[8].hours is None and rows[8].bad_types is True
-    assert sorted(r.line_id for r in ingest.quarantine(df).collect()) == [4, 5, 6, 7]
+    out = _out(tmp_path)
+    parsed, malformed = cleaning.ingest_lines(df, out)
+    assert (parsed.count(), malformed) == (4, 4)
+    aside = spark.read.schema("line_id long, line string").json(join_path(out, "malformed_lines"))
+    assert sorted(map(tuple, aside.collect())) == [lines[i] for i in (3, 4, 5, 6)]
+
+
+def test_replacing_leaves_only_the_new_rows_and_keeps_checks(spark, sf001, tmp_path):
+    raw, out = cleaning._raw(spark, sf001), _out(tmp_path)
+    first = cleaning.run_cleaning(spark, raw, out, datasets=("tip",))
+    kept = cleaning.run_cleaning(spark, raw, out, datasets=("tip",), resume=True)
+    assert_same_rows(kept.checks["tip"].collect(), first.checks["tip"].collect())
+    cleaning.run_cleaning(spark, raw | {"tip": raw["tip"].limit(3)}, out, datasets=("tip",), replace=True)
+    assert spark.read.json(join_path(out, "tip")).count() == 3
 
 
 def test_clean_business_from_json_lifts_every_key(spark, sf001):
