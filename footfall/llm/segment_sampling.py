@@ -1,9 +1,11 @@
 """Sampled SentencePiece segmentations: Gumbel top-k without replacement.
 
-All ways to cut a text into pieces of the vocabulary form a lattice. Each has a score, the sum of its
-pieces' log probabilities, to which a Gumbel variable is added; the k best perturbed scores are k
-distinct samples (Kool et al. 2019). An A-star search finds them without listing the others: a partial
-segmentation carries the best perturbed score below it, and the best one is extended first.
+All ways to cut a text into pieces of the vocabulary form a lattice. Each has a log probability, to
+which a Gumbel variable is added; the k best perturbed scores are k distinct samples (Kool et al.
+2019). An A-star search finds them without listing the others. Its queue holds disjoint sets of
+segmentations, each with the perturbed score of its best member (Maddison et al. 2014). The best set
+gives up that member; the rest of it splits by the place where a segmentation first leaves the member.
+The best score in such a part is one Gumbel variable, cut off at the member's score.
 
 The random numbers follow from the row's key, so a row gets the same samples in every run.
 """
@@ -12,9 +14,14 @@ from __future__ import annotations
 
 import math
 import random
+from bisect import bisect
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import accumulate
+from math import exp, log
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -22,49 +29,93 @@ from sentencepiece import SentencePieceProcessor
 from footfall.llm.common import mapped
 
 SPACE = "▁"
+#: Words whose lattice each Python worker keeps, at about a kilobyte each; beyond it, all are forgotten.
+MOST_WORDS = 100_000
+#: Longer words are not kept.
+LONGEST_KEPT = 40
+
+
+class Arc(NamedTuple):
+    """A piece at a place of a word, given that the segmentation gets to that place."""
+
+    ids: tuple[int, ...]
+    log_p: float
+    log_others: float  # log probability of the other pieces at the place
+    next_place: int  # 0 at the end of the word
+
+
+class Word:
+    """The lattice of one word. The arcs of a place are worked out when a sample first gets there."""
+
+    __slots__ = ("text", "vocabulary", "ahead", "places")
+
+    def __init__(self, text: str, vocabulary: Vocabulary):
+        self.text, self.vocabulary = text, vocabulary
+        self.places: list[tuple[list[float], list[Arc]] | None] = [None] * len(text)
+        #: For each place, the log of the summed weights of all ways to the end.
+        self.ahead = ahead = [0.0] * (len(text) + 1)
+        for place in range(len(text) - 1, -1, -1):
+            logs = [p + ahead[place + n] for n, _, p in vocabulary.pieces_at(text, place)]
+            top = max(logs)
+            ahead[place] = top + log(sum([exp(x - top) for x in logs])) if len(logs) > 1 else top
+
+    def arcs(self, place: int) -> tuple[list[float], list[Arc]]:
+        """The arcs from a place, and the cumulative probabilities of all but the last."""
+        found, size = self.vocabulary.pieces_at(self.text, place), len(self.text)
+        if len(found) == 1:
+            n, ids, _ = found[0]
+            out = [], [Arc(ids, 0.0, -math.inf, (place + n) % size)]
+        else:
+            logs = [p + self.ahead[place + n] - self.ahead[place] for n, _, p in found]
+            shares = [exp(x) for x in logs]
+            own = []
+            for i, (n, ids, _) in enumerate(found):
+                others = sum(shares[:i]) + sum(shares[i + 1:])
+                own.append(Arc(ids, logs[i], log(others) if others else -math.inf, (place + n) % size))
+            out = list(accumulate(shares[:-1])), own
+        self.places[place] = out
+        return out
 
 
 class Vocabulary:
-    """Pieces with log probabilities, and how to cut a text into them or join them again."""
+    """Pieces with log probabilities, and how to cut a text into them or join them again.
 
-    def __init__(self, path: str):
+    ``sharpness`` multiplies the log probabilities: the higher, the more the likeliest cuts prevail.
+    """
+
+    def __init__(self, path: str, sharpness: float = 1.0):
         self.model = SentencePieceProcessor(model_file=path)
         n = self.model.get_piece_size()
         usable = [i for i in range(n) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) or self.model.is_unused(i))]
         # A BPE model has merge ranks for scores, not probabilities; word frequencies fall about as 1 / rank.
-        self.pieces = {self.model.id_to_piece(i): (i, -math.log(rank + 10) - 2) for rank, i in enumerate(usable)}
+        self.pieces = {piece: (len(piece), (i,), sharpness * (-log(rank + 10) - 2)) for rank, i in enumerate(usable) if (piece := self.model.id_to_piece(i))}
         self.longest = max(map(len, self.pieces))
-        self.unknown = -20.0
+        self.unknown = sharpness * -20.0
+        self.kept: dict[str, Word] = {}
 
     def byte_ids(self, char: str) -> tuple[int, ...]:
         return tuple(self.model.piece_to_id(f"<0x{b:02X}>") for b in char.encode())
 
-    @lru_cache(maxsize=100_000)
-    def word_arcs(self, word: str) -> list[list[tuple[int, tuple[int, ...], float]]]:
-        """For each place in a word, the pieces that start there: length, IDs, log probability."""
-        arcs = []
-        for start in range(len(word)):
-            own = [(n, (found[0],), found[1]) for n in range(1, min(self.longest, len(word) - start) + 1) if (found := self.pieces.get(word[start:start + n]))]
-            if not own or own[0][0] > 1:
-                own.append((1, self.byte_ids(word[start]), self.unknown))
-            arcs.append(own)
-        return arcs
-
-    def lattice(self, text: str, sharpness: float) -> tuple[list, list[float]]:
-        """Arcs by place, and the log of the summed weights of all ways from each place to the end.
-
-        A word starts at each space mark; the few pieces that span words are not used.
-        """
-        marked = SPACE + text.replace(" ", SPACE) if text else ""
-        arcs: list = []
-        for word in marked.split(SPACE)[1:]:
-            arcs += self.word_arcs(SPACE + word)
-        ahead = [0.0] * (len(arcs) + 1)
-        for place in reversed(range(len(arcs))):
-            ways = [sharpness * p + ahead[place + n] for n, _, p in arcs[place]]
-            top = max(ways)
-            ahead[place] = top + math.log(math.fsum(math.exp(w - top) for w in ways))
-        return arcs, ahead
+    def pieces_at(self, word: str, start: int) -> list[tuple[int, tuple[int, ...], float]]:
+        """The pieces that start at a place in a word: length, IDs, log weight."""
+        pieces = self.pieces
+        own = [pieces[piece] for end in range(start + 1, min(start + self.longest, len(word)) + 1) if (piece := word[start:end]) in pieces]
+        if not own or own[0][0] > 1:
+            own.append((1, self.byte_ids(word[start]), self.unknown))
+        return own
+
+    def _word(self, text: str) -> Word:
+        word = Word(SPACE + text, self)
+        if len(text) <= LONGEST_KEPT:
+            if len(self.kept) >= MOST_WORDS:
+                self.kept.clear()
+            self.kept[text] = word
+        return word
+
+    def words(self, text: str) -> list[Word]:
+        """A word starts at each space mark; the few pieces that span words are not used."""
+        kept = self.kept
+        return [kept.get(w) or self._word(w) for w in text.replace(SPACE, " ").split(" ")] if text else []
 
     def decode(self, ids: list[int]) -> str:
         """The text that the IDs stand for, with all its spaces; a space mark in the text itself comes back as a space."""
@@ -75,51 +126,73 @@ class Vocabulary:
         return out.decode().replace(SPACE, " ")[1:]
 
 
-def _gumbel(rng: random.Random) -> float:
-    return -math.log(-math.log(rng.random() or 1e-300))
+def _extend(path: list[Arc], words: list[Word], place: int, rng: random.Random) -> None:
+    """Draw a way through the words, the first of them from ``place`` on."""
+    draw = rng.random
+    for word in words:
+        while True:
+            cumulative, arcs = word.places[place] or word.arcs(place)
+            arc = arcs[bisect(cumulative, draw())] if cumulative else arcs[0]
+            path.append(arc)
+            place = arc.next_place
+            if not place:
+                break
+
+
+def _gumbels(n: int, rng: random.Random) -> np.ndarray:
+    uniform = ((np.frombuffer(rng.randbytes(8 * n), "<u8") >> np.uint64(12)) + 0.5) / 2.0**52
+    return -np.log(-np.log(uniform))
 
 
-def sample_segmentations(vocabulary: Vocabulary, text: str, k: int, seed: str, sharpness: float = 1.0) -> list[tuple[list[int], float, float]]:
+def sample_segmentations(vocabulary: Vocabulary, text: str, k: int, seed: str) -> list[tuple[list[int], float, float]]:
     """Up to ``k`` distinct segmentations as ``(ids, log probability, inclusion)``, best perturbed score first.
 
     ``inclusion`` is the probability that a segmentation is among the samples, given the score of the
     first one left out; a text with no more than ``k`` segmentations gets all of them, at 1.
     """
-    arcs, ahead = vocabulary.lattice(text, sharpness)
+    words = vocabulary.words(text)
     rng = random.Random(seed)
-    total = ahead[0]
-    open_ = [(-(total + _gumbel(rng)), 0, 0, 0.0, None)]  # minus score, tie-break, place, log weight, last arc and those before
-    made, found = 1, []
-    while open_ and len(found) <= k:
-        best, _, place, weight, path = heappop(open_)
-        if place == len(arcs):
-            found.append((-best, weight - total, path))
-            continue
-        following = []
-        for n, ids, p in arcs[place]:
-            way = weight + sharpness * p
-            following.append((way + ahead[place + n] + _gumbel(rng), place + n, way, (ids, path)))
-        top = max(f[0] for f in following)
-        for score, to, way, trail in following:
-            # Conditions the scores on their maximum being the parent's (numerically stable form).
-            v = -best - score + (math.log1p(-math.exp(score - top)) if score < top else -math.inf)
-            heappush(open_, (-(-best - max(0.0, v) - math.log1p(math.exp(-abs(v)))) if v > -math.inf else best, made, to, way, trail))
-            made += 1
-    left_out = found[k][0] if len(found) > k else -math.inf
-    out = []
-    for _, log_p, path in found[:k]:
-        ids: list[tuple[int, ...]] = []
-        while path:
-            ids.append(path[0])
-            path = path[1]
-        inclusion = 1.0 if left_out == -math.inf else -math.expm1(-math.exp(min(700.0, log_p + total - left_out)))
-        out.append(([i for part in reversed(ids) for i in part], log_p, inclusion))
-    return out
+    # A set: minus its best score, tie-break, a path whose first arcs all members share, how many, their
+    # log probability, and the arcs that no member takes next.
+    queue: list = [(-float(_gumbels(1, rng)[0]), 0, [], 0, 0.0, [])]
+    made, found, left_out = 1, [], -math.inf
+    while queue:
+        best, _, shared, n, before, barred = heappop(queue)
+        if len(found) == k:
+            left_out = -best
+            break
+        path = shared[:n]
+        word, place = sum(not a.next_place for a in path), path[-1].next_place if path else 0
+        others = None
+        if barred:
+            free = [a for a in words[word].places[place][1] if a not in barred]
+            shares = [exp(a.log_p) for a in free]
+            chosen = rng.choices(range(len(free)), shares)[0]
+            others = math.fsum(shares[:chosen] + shares[chosen + 1:])
+            path.append(free[chosen])
+            place = free[chosen].next_place
+            word += not place
+        if word < len(words):
+            _extend(path, words[word:], place, rng)
+        logs = np.array([a.log_p for a in path[n:]])
+        reached = before + np.cumsum(logs) - logs
+        found.append((path, before + float(logs.sum())))
+        rest = np.array([a.log_others for a in path[n:]])
+        if others is not None:
+            rest[0] = log(others) if others else -math.inf
+        scores = -np.logaddexp(best, -(reached + rest + _gumbels(len(rest), rng)))
+        # No more than the wanted samples and the first one left out can come from here.
+        for i in np.argsort(-scores)[:k + 1 - len(found)].tolist():
+            if rest[i] > -math.inf:
+                heappush(queue, (-float(scores[i]), made, path, n + i, float(reached[i]), [*(barred if i == 0 else ()), path[n + i]]))
+                made += 1
+    return [([i for a in path for i in a.ids], log_p, 1.0 if left_out == -math.inf else -math.expm1(-exp(min(700.0, log_p - left_out))))
+            for path, log_p in found]
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(path: str) -> Vocabulary:
-    return Vocabulary(path)
+def _vocabulary(path: str, sharpness: float) -> Vocabulary:
+    return Vocabulary(path, sharpness)
 
 
 def sampled_segmentations(rows: DataFrame, key: list[str], model: str, k: int = 2, sharpness: float = 1.0) -> DataFrame:
@@ -131,11 +204,11 @@ def sampled_segmentations(rows: DataFrame, key: list[str], model: str, k: int =
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
 
     def sampled(batch):
-        vocabulary = _vocabulary(model)
+        vocabulary = _vocabulary(model, sharpness)
         out = []
         for *own, text in zip(*(batch[c] for c in key), batch["text"]):
-            for i, (ids, log_p, inclusion) in enumerate(sample_segmentations(vocabulary, text, k, repr(own), sharpness)):
-                out.append((*own, i, ids, log_p, inclusion))
+            for i, (ids, log_p, inclusion) in enumerate(sample_segmentations(vocabulary, text, k, repr(own))):
+                out.append((*own, i, np.array(ids, np.int32), log_p, inclusion))
         return dict(zip([*key, "sample", "ids", "log_probability", "inclusion"], zip(*out))) if out else None
 
     schema = ", ".join(f"`{c}` {types[c]}" for c in key) + ", sample int, ids array<int>, log_probability double, inclusion double"

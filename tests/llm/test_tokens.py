@@ -65,3 +65,23 @@ def test_sampled_segmentations(odd_docs):
         firsts += samples[0][1] > np.log(0.5)
     assert firsts > 200
     assert sampled_segmentations(odd_docs.where("doc_id <= 8"), ["doc_id"], _path("piece_bpe_32k.model")).where("doc_id = 4").count() == 1
+
+
+def test_segmentations_are_drawn_without_replacement():
+    """The first two samples are as frequent as the probabilities of all segmentations say."""
+    vocabulary = Vocabulary(_path("piece_bpe_32k.model"), sharpness=0.3)
+
+    def cuts(word):
+        if not word:
+            return [((), 1.0)]
+        return [(ids + rest, np.exp(p) * share) for n, ids, p in vocabulary.pieces_at(word, 0) for rest, share in cuts(word[n:])]
+
+    weights = {a + b: p * q for a, p in cuts("▁ab") for b, q in cuts("▁é")}
+    chance = {ids: w / sum(weights.values()) for ids, w in weights.items()}
+    second = {b: sum(chance[a] * chance[b] / (1 - chance[a]) for a in chance if a != b) for b in chance}
+    runs = [sample_segmentations(vocabulary, "ab é", 2, str(seed)) for seed in range(5000)]
+    for place, expected in enumerate((chance, second)):
+        drawn = [tuple(samples[place][0]) for samples in runs]
+        assert all(abs(drawn.count(ids) / len(runs) - expected[ids]) < 0.03 for ids in chance)
+    every = sample_segmentations(vocabulary, "ab é", 50, "0")
+    assert {tuple(ids) for ids, _, _ in every} == set(chance) and all(inclusion == 1 for _, _, inclusion in every)
