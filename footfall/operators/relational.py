@@ -1,4 +1,4 @@
-"""Relational building blocks: projections, missing values, deduplication, joins, counting and ordering.
+"""Relational building blocks: struct columns, missing values, packed lists, casts and ordering.
 
 Every operator is a ``DataFrame -> DataFrame`` function built from Spark expressions, so Catalyst
 can prune, push down and fuse them.
@@ -8,27 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from footfall.functions.text import MISSING, SENTINEL, col_of, lowercase, sentinel_or_null_to
-
-
-# ---------------------------------------------------------------- projections and missing values
-
-def project(df: DataFrame, **exprs: Column | str) -> DataFrame:
-    """Pick, rename and compute columns: ``project(df, new=F.col("old") + 1)``."""
-    return df.select(*[col_of(e).alias(name) for name, e in exprs.items()])
-
-
-def replace_columns(df: DataFrame, **exprs: Column) -> DataFrame:
-    """Overwrite (or add) columns in place, in one projection."""
-    return df.withColumns(exprs)
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.drop(*cols)
+from footfall.functions.text import MISSING, SENTINEL, sentinel_or_null_to
 
 
 def flatten_structs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -57,20 +41,6 @@ def flatten_structs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*out)
 
 
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    return df.where(predicate)
-
-
-def recode_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
-    from footfall.functions.text import recode
-    return df.withColumn(col, recode(col, mapping))
-
-
-def fill_columns(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Fill NULLs of named columns with per-column defaults."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
 def string_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     skip = set(exclude)
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in skip]
@@ -95,98 +65,16 @@ def sentinel_and_null_to_missing(df: DataFrame, cols: Iterable[str] | None = Non
     return df.withColumns({c: sentinel_or_null_to(c) for c in targets})
 
 
-def lowercase_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    return df.withColumns({c: lowercase(c) for c in cols})
-
-
-# ---------------------------------------------------------------- deduplication and counting
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove exact repeats over all columns, structs included; NULL equals NULL."""
-    return df.distinct()
-
-
-def row_count(df: DataFrame, col: str | None = None) -> DataFrame:
-    """One row: the row count, or the non-NULL count of ``col``."""
-    return df.agg((F.count(F.lit(1)) if col is None else F.count(col)).alias("count"))
-
-
-def distinct_count(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row: the exact distinct non-NULL count of each column."""
-    return df.agg(*[F.count_distinct(c).alias(c) for c in cols])
-
-
-def grouped_count(df: DataFrame, keys: Sequence[Column | str], name: str = "count") -> DataFrame:
-    """Rows per group; NULL forms its own group. Partial counts combine map-side before the shuffle."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-# ---------------------------------------------------------------- joins
-
-def equi_join(left: DataFrame, right: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equal key columns; NULL never matches."""
-    return left.join(right, key if isinstance(key, str) else list(key), how)
-
-
-def casefold_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on lower-cased keys, lower-casing each side once before the shuffle."""
-    return lowercase_keys(left, [key]).join(lowercase_keys(right, [key]), key, how)
-
-
-def same_day_join(left: DataFrame, right: DataFrame, key: str = "business_id", day: str = "day") -> DataFrame:
-    """Many-to-many join on an entity key and a calendar day; repeats multiply."""
-    return left.join(right, [key, day])
-
-
-def multiway_join(base: DataFrame, steps: Sequence[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:
-    """Chain inner equi-joins: ``multiway_join(a, [(b, "k1"), (c, ["k2", "k3"])])``."""
-    out = base
-    for other, key in steps:
-        out = equi_join(out, other, key)
-    return out
-
-
-def broadcast_join(large: DataFrame, small: DataFrame, key: str | Sequence[str], how: str = "inner",
-                   max_rows: int = 2_000_000) -> DataFrame:
-    """Join with ``small`` broadcast when its row count is within ``max_rows``.
-
-    The count runs once as a bound check; beyond the bound the join is left to the planner
-    (sort-merge, or adaptive broadcast when runtime statistics allow it).
-    """
-    within = small.limit(max_rows + 1).count() <= max_rows
-    right = F.broadcast(small) if within else small
-    return large.join(right, key if isinstance(key, str) else list(key), how)
-
-
-# ---------------------------------------------------------------- ordering
-
 def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Global ascending sort, NULLs first."""
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
 
 
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """Any ``n`` rows."""
-    return df.limit(n)
-
-
 def top_k(df: DataFrame, keys: Sequence[str], k: int = 5) -> DataFrame:
     """The first ``k`` rows in ascending key order, NULLs first; planned as a take-ordered."""
     return sort_rows(df, keys).limit(k)
 
 
-def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
-    """Run SQL over DataFrames bound by name for this query only (no global views)."""
-    return spark.sql(query, **tables)
-
-
-# ---------------------------------------------------------------- column operators over tables
-
-def string_length(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
-    """Add the length of ``col`` in characters (NULL for NULL)."""
-    return df.withColumn(name or f"{col}_length", F.length(col))
-
-
 def split_packed(df: DataFrame, col: str, sep: str = ",") -> DataFrame:
     """Replace a packed string by the array of its pieces, spaces and empty pieces kept."""
     return df.withColumn(col, F.split(col, sep))
@@ -205,9 +93,3 @@ def round_coordinates(df: DataFrame, cols: Sequence[str] = ("latitude", "longitu
 def lenient_cast(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns, giving NULL where a value does not convert (never failing the job)."""
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
-def normalize_place_names(df: DataFrame, col: str = "city") -> DataFrame:
-    """Canonicalise place names in ``col`` (see :func:`footfall.functions.text.normalize_place_name`)."""
-    from footfall.functions.text import normalize_place_name
-    return df.withColumn(col, normalize_place_name(col))

@@ -59,14 +59,6 @@ def test_round_coordinates_half_up(spark):
     assert [tuple(x) for x in r.round_coordinates(df).collect()] == [(1.01, -82.75), (27.73, None)]
 
 
-def test_broadcast_join_respects_bound(spark):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    plan = r.broadcast_join(big, small, "k", max_rows=50)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    assert r.broadcast_join(big, small, "k", max_rows=5).count() == 10
-
-
 def test_cluster_settings_cover_the_largest_shuffle():
     from footfall.session import cluster_settings
     conf = cluster_settings(100 << 40, executor_cores=8, executors=1000)
