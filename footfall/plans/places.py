@@ -2,7 +2,7 @@
 
 After the fixed normalisation, spellings of one place still differ in case, accents, spacing and
 punctuation that the rules keep ("Montréal" and "Montreal", "Mc Allen" and "Mcallen"). Within a
-state, spellings with the same folded key (lower case, accents folded, letters only) are one
+state, spellings with the same folded key (lower case, accents folded, letters of any script only) are one
 place; its canonical name is the spelling most businesses use (ties to the smallest spelling).
 Grouping is by key, so no spelling is compared with every other.
 """
@@ -18,9 +18,9 @@ PLAIN = "aaaaaaaaacccdeeeeeeeeiiiiiilnnnoooooooorrssstuuuuuuuuyyzzz"
 
 
 def place_key(city: Column | str) -> Column:
-    """Folded key of a normalised city name: lower case, accents folded, letters only."""
+    """Folded key of a normalised city name: lower case, accents folded, letters of any script only."""
     c = F.col(city) if isinstance(city, str) else city
-    return F.regexp_replace(F.translate(F.lower(c), ACCENTED, PLAIN), r"[^a-z]", "")
+    return F.regexp_replace(F.translate(F.lower(c), ACCENTED, PLAIN), r"[^\p{L}\p{M}]|[\u0300-\u036F]", "")
 
 
 def city_name_resolution(businesses: DataFrame) -> DataFrame:

@@ -143,14 +143,16 @@ def test_near_duplicates_against_all_pairs(spark):
 
 def test_city_name_resolution_groups_case_and_accent_variants(spark):
     from footfall.plans.places import city_name_resolution
-    # made-up staged rows: three spellings of one place, one other place, one in another state
+    # made-up staged rows: four spellings of one place, one other place, one in another state, places in another script
     rows = [("b1", "Montréal", "QC"), ("b2", "Montreal", "QC"), ("b3", "Montreal", "QC"), ("b4", "montreal", "QC"),
-            ("b5", "Laval", "QC"), ("b6", "Montreal", "ON"), ("b7", None, "QC"), ("b8", "", "QC")]
+            ("b5", "Laval", "QC"), ("b6", "Montreal", "ON"), ("b7", None, "QC"), ("b8", "", "QC"),
+            ("b9", "Москва", "RU"), ("b10", "МОСКВА", "RU"), ("b11", "Москва", "RU"), ("b12", "Киров", "RU"), ("b13", "Montre\u0301al", "QC")]
     df = spark.createDataFrame(rows, "business_id string, city string, state string")
     got = {(r.state, r.city): (r.canonical_city, r.businesses, r.variants) for r in city_name_resolution(df).collect()}
-    assert got[("QC", "Montréal")] == ("Montreal", 1, 3) and got[("QC", "montreal")] == ("Montreal", 1, 3)
-    assert got[("QC", "Montreal")] == ("Montreal", 2, 3) and got[("QC", "Laval")] == ("Laval", 1, 1)
+    assert got[("QC", "Montréal")] == ("Montreal", 1, 4) and got[("QC", "montreal")] == ("Montreal", 1, 4)
+    assert got[("QC", "Montreal")] == ("Montreal", 2, 4) and got[("QC", "Laval")] == ("Laval", 1, 1)
     assert got[("ON", "Montreal")] == ("Montreal", 1, 1) and got[("QC", "")] == ("", 1, 1)
+    assert got[("RU", "МОСКВА")] == ("Москва", 1, 2) and got[("RU", "Киров")] == ("Киров", 1, 1)
     assert ("QC", None) not in got
 
 
