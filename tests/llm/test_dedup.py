@@ -48,6 +48,17 @@ def test_repeated_chunks_go_wherever_they_stand(spark, odd_docs):
     docs = spark.createDataFrame([(1, "a\n" + passage), (2, "b\nc\nd\n" + passage + "\nend"), (3, "own\nlines")], "doc_id long, text string")
     found = {r.doc_id: r for r in without_repeated_chunks(docs).collect()}
     assert found[1].text == "a\n" + passage and found[3].text == "own\nlines"
-    assert found[2].n_chunks_removed > 0 and found[2].text.count("shared") < 20 and found[2].text.endswith("end")
-    assert "\n".join(chunks(passage + "\n\n")) == passage + "\n\n"
+    assert found[2].n_chunks_removed > 0 and found[2].text == "b\nc\nd\nend"
+    assert chunks(["a", "", "b", "w " * 51, " "]) == [(0, 2), (2, 3), (3, 3)]
     assert without_repeated_chunks(odd_docs).count() == 11
+
+
+def test_short_passages_go_whole(spark):
+    rows = []
+    for n in range(1, 6):  # made-up passages of one to five lines and 60 words
+        passage = "\n".join(" ".join(f"p{n}l{line}w{word}" for word in range(60 // n)) for line in range(n))
+        rows += [(n, f"before {n}\n{passage}\nafter {n}"), (n + 10, f"other\n\nstart {n}\n{passage}\nother end {n}")]
+    rows += [(20, "same\nsame\nsame"), (21, "short\nown 21"), (22, "own 22\nshort")]
+    found = {r.doc_id: r.text for r in without_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    expected = dict(rows) | {n + 10: f"other\n\nstart {n}\nother end {n}" for n in range(1, 6)}
+    assert found == expected
