@@ -86,6 +86,6 @@ def documents_without_repeated_chunks(spark: SparkSession, tables_dir: str) -> D
     return without_repeated_chunks(table(spark, tables_dir, "documents"))
 
 
-def conversation_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two sampled segmentations of every conversation turn, for subword regularisation in fine-tuning."""
-    return sampled_segmentations(table(spark, tables_dir, "conversations"), ["conv_id", "turn"], tokenizer_file("piece_bpe_32k.model"))
+def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two sampled segmentations of every document, for subword regularisation in training."""
+    return sampled_segmentations(table(spark, tables_dir, "documents"), ["doc_id"], tokenizer_file("piece_bpe_32k.model"))

@@ -7,6 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from footfall.llm.balanced_packing import pack, packed_documents
+from footfall.llm.queries import document_segmentations
 from footfall.llm.segment_sampling import Vocabulary, sample_segmentations, sampled_segmentations
 from footfall.llm.token_archive import decode_segment, encode_segment, read_archive, write_archive
 from footfall.llm.tokens import WordEncoder
@@ -67,6 +68,14 @@ def test_sampled_segmentations(odd_docs):
     assert sampled_segmentations(odd_docs.where("doc_id <= 8"), ["doc_id"], _path("piece_bpe_32k.model")).where("doc_id = 4").count() == 1
 
 
+def test_every_document_is_segmented(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    vocabulary = Vocabulary(_path("piece_bpe_32k.model"))
+    firsts = document_segmentations(spark, str(tmp_path)).where("sample = 0").collect()
+    assert sorted(str(r.doc_id) for r in firsts) == sorted(str(r.doc_id) for r in odd_docs.collect())
+    assert vocabulary.decode(next(r.ids for r in firsts if r.doc_id == 9)).split() == "naïve café 日本".split() * 3000
+
+
 def test_segmentations_are_drawn_without_replacement():
     """The first two samples are as frequent as the probabilities of all segmentations say."""
     vocabulary = Vocabulary(_path("piece_bpe_32k.model"), sharpness=0.3)
