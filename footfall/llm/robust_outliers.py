@@ -3,7 +3,8 @@
 Every document gets plain counts, two fixed rules on them, and a vector of transformed ratios.
 For each language and source, the minimum covariance determinant (MCD) estimates the centre and
 scatter of the three quarters of documents that lie closest together. Documents far from them by
-Mahalanobis distance are rejected.
+Mahalanobis distance are rejected. The estimate of a source is drawn towards that of its language, the
+more the fewer documents it has; other languages have no say.
 
 The estimate takes concentration steps over all documents: distances to the current centre, then
 mean and covariance of the closest three quarters. Spark aggregates the moments on each task
@@ -32,8 +33,8 @@ SYMBOLS = "#*$%&|<>"
 CORE = 0.75
 #: Smallest spread that counts, by feature; without it, a feature that is 0 almost everywhere has no variance.
 FLOORS = {"f_length": 0.06, "f_upper": 0.06, "f_marks": 0.08, "f_symbols": 0.08, "f_lines": 0.12, "f_repeats": 0.12}
-#: Groups with fewer documents are measured against all documents.
-MIN_GROUP = 200
+#: The language's estimate counts as so many documents of each source.
+LANGUAGE_WEIGHT = 200
 #: Squared distance beyond which a document is rejected: about once in 10^9 for normal features.
 MAX_DISTANCE = 54.0
 FEATURES = list(FLOORS)
@@ -99,10 +100,10 @@ def _solved(moments: DataFrame) -> DataFrame:
                 for (i, j), total in zip(_PAIRS, row.products):
                     square[i, j] = square[j, i] = total / row.n
                 scatter = square - np.outer(mean, mean) + floor
-                out.append((row.group, mean, np.linalg.inv(scatter).ravel(), np.linalg.slogdet(scatter)[1]))
-            yield pd.DataFrame(out, columns=["group", "mean", "inverse", "log_det"])
+                out.append((row.group, row.n, mean, np.linalg.inv(scatter).ravel(), np.linalg.slogdet(scatter)[1]))
+            yield pd.DataFrame(out, columns=["group", "n", "mean", "inverse", "log_det"])
 
-    return moments.mapInPandas(solve, "group string, mean array<double>, inverse array<double>, log_det double")
+    return moments.mapInPandas(solve, "group string, n bigint, mean array<double>, inverse array<double>, log_det double")
 
 
 def _moments(rows: DataFrame) -> DataFrame:
@@ -111,15 +112,15 @@ def _moments(rows: DataFrame) -> DataFrame:
         F.array(*(F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])) for i, j in _PAIRS)).alias("products"))
 
 
-def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+def _distances(rows: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
     p = len(FEATURES)
     gap = [F.col(f) - F.col("mean")[i] for i, f in enumerate(FEATURES)]
     squared = sum((gap[i] * gap[j] * F.col("inverse")[i * p + j] * (1 if i == j else 2) for i, j in _PAIRS), F.lit(0.0))
-    return rows.join(estimates, "group").withColumn("distance", squared).drop("mean", "inverse", "log_det")
+    return rows.join(estimates, "group", how).withColumn("distance", squared).drop("n", "mean", "inverse", "log_det")
 
 
 def minimum_covariance(rows: DataFrame, max_steps: int = 30) -> DataFrame:
-    """``(group, mean, inverse, log_det)``: the MCD estimate over ``group`` and the feature columns.
+    """``(group, n, mean, inverse, log_det)``: the MCD estimate over ``group`` and the feature columns.
 
     Starts from medians and absolute deviations and takes concentration steps until no group's
     log determinant moves by over 0.01.
@@ -142,27 +143,67 @@ def minimum_covariance(rows: DataFrame, max_steps: int = 30) -> DataFrame:
     return estimates
 
 
+def distance_limit(n: int) -> float:
+    """The squared distance that is as rare as ``MAX_DISTANCE`` if the estimate comes from ``n`` normal documents.
+
+    That distance follows Hotelling's distribution, which is wide for few documents.
+    """
+    p, free = len(FEATURES), n - len(FEATURES)
+    if free <= 0:
+        return math.inf
+
+    def log_tail(x: float) -> float:
+        term, total = 1.0, 0.0
+        for j in range(p // 2):
+            total += term
+            term *= (free / 2 + j) / (j + 1) * (1 - x)
+        return free / 2 * math.log(x) + math.log(total)
+
+    wanted = -MAX_DISTANCE / 2 + math.log(sum((MAX_DISTANCE / 2) ** j / math.factorial(j) for j in range(p // 2)))
+    low, high = -2 * MAX_DISTANCE / free, 0.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if log_tail(math.exp(middle)) < wanted else (low, middle)
+    return math.expm1(-low) * (n * n - 1) / n
+
+
+def _drawn_to_language(estimates: DataFrame) -> DataFrame:
+    """The estimate of each language and source, mixed with that of the language."""
+    p = len(FEATURES)
+    names = F.from_json("group", "array<string>")
+    whole = estimates.where(F.size(names) == 1).select(F.col("group").alias("whole"), *(F.col(c).alias(f"whole_{c}") for c in ("n", "mean", "inverse")))
+    pairs = estimates.where(F.size(names) == 2).drop("log_det").withColumn("whole", F.to_json(F.array(names[0]))).join(whole, "whole")
+
+    def mix(frames):
+        for frame in frames:
+            out = []
+            for row in frame.itertuples(index=False):
+                share = row.n / (row.n + LANGUAGE_WEIGHT)
+                own, language = (np.linalg.inv(np.reshape(m, (p, p))) for m in (row.inverse, row.whole_inverse))
+                gap = row.mean - row.whole_mean
+                scatter = share * own + (1 - share) * language + share * (1 - share) * np.outer(gap, gap)
+                # Scaled so that one limit holds for languages of any size.
+                inverse = np.linalg.inv(scatter) * (MAX_DISTANCE / distance_limit(row.whole_n))
+                out.append((row.group, row.whole_mean + share * gap, inverse.ravel()))
+            yield pd.DataFrame(out, columns=["group", "mean", "inverse"])
+
+    return pairs.mapInPandas(mix, "group string, mean array<double>, inverse array<double>")
+
+
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """One row per document: its counts, ``base_failed``, ``distance`` and ``kept``.
 
     A document fails the fixed rules with under ten words or with over 20 % of its words in
     repeated five-word windows. All others are measured against their language and source (NULL is a
-    group of its own), or against all documents if that group has under ``MIN_GROUP`` of them. If
-    even all documents are fewer, only the fixed rules decide. NULL texts have no words.
+    group of its own). In a language with hardly more documents than features, only the fixed rules
+    decide. NULL texts have no words.
     """
     measures = stored(text_measures(docs), "text-measures")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     marked = _with_features(measures).withColumn("base_failed", failed)
-    fair = marked.where("NOT base_failed")
-    own = F.to_json(F.array("lang", "source"))
-    sizes = fair.groupBy(own.alias("own")).agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= MIN_GROUP).select("own")
-    grouped = stored(marked.withColumn("own", own).join(sizes.withColumn("large", F.lit(True)), "own", "left")
-                     .withColumn("group", F.when(F.col("large"), F.col("own")).otherwise(F.lit("all"))).drop("own", "large"), "grouped-measures")
+    grouped = stored(marked.withColumn("group", F.to_json(F.array("lang", "source"))), "grouped-measures")
     fair = grouped.where("NOT base_failed")
-    pooled = fair.where("group <> 'all'").withColumn("group", F.lit("all")).unionByName(fair)
-    if fair.count() < MIN_GROUP:
-        judged = grouped.withColumn("distance", F.lit(None).cast("double"))
-    else:
-        judged = _distances(grouped, minimum_covariance(pooled))
+    levels = fair.unionByName(fair.withColumn("group", F.to_json(F.array("lang"))))
+    judged = _distances(grouped, _drawn_to_language(minimum_covariance(levels)), "left")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)).alias("kept"), "distance")
