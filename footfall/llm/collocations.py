@@ -81,7 +81,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, codes in _blocks(batches):
             counts = np.bincount(codes, minlength=len(words))[2:]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts)), words[2:], pa.array(counts)], ["lang", "word", "f"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), words[2:], pa.array(counts)], ["lang", "word", "f"])
 
     return docs.mapInArrow(run, "lang string, word string, f bigint").groupBy("lang", "word").agg(F.sum("f").alias("f"))
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from footfall.llm.balanced_packing import packed_documents
 from footfall.llm.bloom_dedup import exact_duplicates
 from footfall.llm.clause_grammar import toxicity
+from footfall.llm.collocations import collocations
 from footfall.llm.common import mapped, table
 from footfall.llm.context_tree import model_scores
 from footfall.llm.credential_grammar import find_secrets, joined
 from footfall.llm.line_chunks import without_repeated_chunks
+from footfall.llm.main_text import main_texts
 from footfall.llm.robust_outliers import quality_verdicts
 from footfall.llm.segment_sampling import sampled_segmentations
 from footfall.llm.signature_join import near_duplicates
@@ -89,3 +91,13 @@ def documents_without_repeated_chunks(spark: SparkSession, tables_dir: str) -> D
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two sampled segmentations of every document, for subword regularisation in training."""
     return sampled_segmentations(table(spark, tables_dir, "documents"), ["doc_id"], tokenizer_file("piece_bpe_32k.model"))
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in each language."""
+    return collocations(table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    return main_texts(table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
