@@ -26,9 +26,9 @@ from xxhash import xxh3_64_intdigest
 from footfall.llm.common import mapped, stored
 
 #: Characters of HTML whose words are sorted at once.
-SORT_CHARS = 64 << 20
-#: A broadcast table of host frames may have so many blocks, at 8 bytes each.
-BROADCAST_BLOCKS = 1 << 20
+SORT_CHARS = 8 << 20
+#: A table with so many values, of some 8 to 50 bytes, may be broadcast.
+BROADCAST_VALUES = 1 << 20
 #: Words that a repeated stretch has at least.
 STRETCH = 4
 
@@ -155,12 +155,18 @@ def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def _small_or_not(table: DataFrame, values: Column) -> DataFrame:
+    """The table, to be broadcast if it is small; a join with a large one shuffles the pages."""
+    return F.broadcast(table) if (table.agg(F.sum(values)).first()[0] or 0) <= BROADCAST_VALUES else table
+
+
 def host_frames(pages: DataFrame, share_percent: int = 50, least_pages: int = 4) -> DataFrame:
     """``host, frames``: hashes of the blocks that stand on more than so many percent of a host's distinct pages.
 
     These are at most a few times as many as an average page of the host has blocks.
     """
-    sorts = pages.groupBy("host").agg(F.ceil(F.sum(F.length("html")) / SORT_CHARS).cast("int").alias("sorts"))
+    sorts = pages.groupBy("host").agg(F.ceil(F.sum(F.length("html")) / SORT_CHARS).cast("int").alias("sorts")).where("sorts > 1")
+    sorts = _small_or_not(stored(sorts, "large-hosts"), F.lit(1))
 
     def words(batch):
         out = {"host": batch["host"], "part": batch["part"], "words": [], "lengths": [], "hashes": []}
@@ -185,7 +191,7 @@ def host_frames(pages: DataFrame, share_percent: int = 50, least_pages: int = 4)
         return pa.table({"host": pa.array([columns["host"][0]] * (int(own.sum()) + 1), pa.string()), "block": pa.array([None, *hashes[own].tolist()], pa.int64()),
                          "pages": pa.array([n, *most[own].tolist()], pa.int64())})
 
-    dealt = pages.join(sorts, "host").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.greatest("sorts", F.lit(1))).cast("int"))
+    dealt = pages.join(sorts, "host", "left").withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("sorts", F.lit(1))).cast("int"))
     parts = mapped(dealt.select("host", "part", "html"), words, "host string, part int, words binary, lengths binary, hashes binary")
     counts = parts.groupBy("host", "part").applyInArrow(spread, "host string, block bigint, pages bigint").groupBy("host", "block").agg(F.sum("pages").alias("pages"))
     counts = stored(counts, "page-blocks")
@@ -202,9 +208,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     repeat a ``page_id`` are read one by one. Pages without a host are taken as those of one.
     """
     own = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), _host(F.col("url")).alias("host"))
-    frames = stored(host_frames(own), "host-frames")
-    if (frames.agg(F.sum(F.size("frames") + 4)).first()[0] or 0) <= BROADCAST_BLOCKS:
-        frames = F.broadcast(frames)
+    frames = _small_or_not(stored(host_frames(own), "host-frames"), F.size("frames") + 1)
 
     def rows(batch):
         texts = []
