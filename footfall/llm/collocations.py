@@ -6,6 +6,9 @@ prefixes meet by a shuffle, and their counters are added up. A stripe then holds
 about its prefix: the longer phrases it starts, its own frequency (the total), and the most frequent
 of the longer phrases, which may make it redundant.
 
+Words that are too rare for any phrase end a piece. A bit map of fixed size tells them apart: where the
+vocabulary outgrows it, some rare words pass and are counted for nothing, but no phrase is lost.
+
 A prefix of two very frequent words has too many followers for one task, so its stripe is dealt over
 several by the following word. There are at most a few hundred such words, whatever the size of the corpus.
 """
@@ -25,17 +28,20 @@ from pyspark.sql import functions as F
 from footfall.llm.common import stored
 
 #: Words counted at once by a task; three word numbers below this fit into 63 bits.
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 #: Words of the corpus whose stripes one task adds up.
-TASK_WORDS = 4 << 20
+TASK_WORDS = 1 << 20
 #: A word that makes up more than one in so many words is very frequent.
 FREQUENT = 500
 #: Tasks that share the followers of a prefix of two very frequent words.
 SHARES = 64
 
+#: Bits of the map of words that are frequent enough for a phrase (16 MB).
+MAP_BITS = 1 << 27
+
 _PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 _PLAIN = bytes(10 if c in _PIECE_ENDS else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-_STRIPES = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("share", pa.int32()), ("followers", pa.string())])
+_STRIPES = pa.schema([("prefix", pa.string()), ("followers", pa.string())])
 _TOTALS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("f", pa.int64()), ("longer", pa.int64())])
 
 
@@ -86,14 +92,32 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "lang string, word string, f bigint").groupBy("lang", "word").agg(F.sum("f").alias("f"))
 
 
-def stripes(docs: DataFrame, frequent: list[str]) -> DataFrame:
-    """``lang, prefix, share, followers``: counters of the words after each two, as ``word count word count ...``.
+def word_map(words: DataFrame) -> np.ndarray:
+    """A bit map of the hashes of ``words``."""
+    slot = F.crc32(F.col("word").cast("binary")) % MAP_BITS
+    # The functions number bits from 1 and put 32768 of them into a bucket.
+    buckets = words.groupBy(F.bitmap_bucket_number(slot + 1).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot + 1)).alias("bits"))
+    found = np.zeros(MAP_BITS // 8, np.uint8)
+    for row in buckets.collect():
+        found[(row.bucket - 1) * 4096:row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
+    return found
+
 
-    The end of a piece is the empty word. A prefix of two ``frequent`` words has a stripe for each ``share``, from 1.
+def stripes(docs: DataFrame, known: np.ndarray, frequent: list[str]) -> DataFrame:
+    """``prefix, followers``: counters of the words after each two, as ``word count word count ...``.
+
+    A prefix is the language, the share and two words, one a line. Words that aren't ``known`` count as the end of a piece, which is
+    the empty word. Prefixes of two ``frequent`` words have a stripe for each share from 1, others one with share 0.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, codes in _blocks(batches):
             hot = pc.is_in(words, pa.array(frequent, pa.string())).to_numpy(zero_copy_only=False)
+            slots = np.fromiter((crc32(word.as_py().encode()) % MAP_BITS for word in words), np.int64, len(words))
+            numbers = np.where(shared.value[slots >> 3] >> (slots & 7) & 1, np.arange(len(words)), 0)
+            numbers[:2] = 0
+            codes = numbers[codes]
             first, second, third = codes[:-2], codes[1:-1], codes[2:]
             some = (first > 0) & (second > 0)
             if not some.any():
@@ -111,16 +135,14 @@ def stripes(docs: DataFrame, frequent: list[str]) -> DataFrame:
             entries = pc.binary_join_element_wise(words.take(pa.array(third)), pa.array(counts).cast(pa.string()), " ")
             followers = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[starts, len(pair)], pa.int32()), entries), " ")
             heads = pairs[pair[starts]]
-            prefixes = pc.binary_join_element_wise(words.take(pa.array(heads // size)), words.take(pa.array(heads % size)), " ")
-            for i in range(0, len(starts), 1 << 16):
-                n = min(1 << 16, len(starts) - i)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * n, pa.string()), prefixes.slice(i, n), pa.array(share[starts[i:i + n]]), followers.slice(i, n)], schema=_STRIPES)
+            prefixes = pc.binary_join_element_wise(pa.scalar(lang), pa.array(share[starts]).cast(pa.string()), words.take(pa.array(heads // size)), words.take(pa.array(heads % size)), "\n")
+            yield from pa.table([prefixes, followers], schema=_STRIPES).to_batches(max_chunksize=1 << 16)
 
-    return docs.mapInArrow(run, "lang string, prefix string, share int, followers string")
+    return docs.mapInArrow(run, "prefix string, followers string")
 
 
 def phrase_counts(merged: DataFrame, least: int) -> DataFrame:
-    """``lang, phrase, words, f, longer`` of the phrases that occur ``least`` times, from stripes dealt by prefix and share.
+    """``lang, phrase, words, f, longer`` of the phrases that occur ``least`` times, from stripes dealt by prefix.
 
     ``longer`` is the frequency of the most frequent phrase that has one word more.
     """
@@ -128,7 +150,7 @@ def phrase_counts(merged: DataFrame, least: int) -> DataFrame:
         table = pa.Table.from_batches(batches, schema=_STRIPES).combine_chunks()
         if not table.num_rows:
             return
-        heads = pc.binary_join_element_wise(table["lang"], table["prefix"], "\n").combine_chunks().dictionary_encode()
+        heads = table["prefix"].combine_chunks().dictionary_encode()
         parts = pc.split_pattern(table["followers"], " ").combine_chunks()
         owner = np.repeat(heads.indices.to_numpy(), np.diff(parts.offsets.to_numpy()) // 2)
         flat = parts.flatten()
@@ -145,13 +167,15 @@ def phrase_counts(merged: DataFrame, least: int) -> DataFrame:
         total = np.add.reduceat(counts, firsts)
         extends = (words.dictionary.take(pa.array(word)).to_numpy(zero_copy_only=False) != "") & (counts >= least)
         longer = np.maximum.reduceat(np.where(extends, counts, 0), firsts)
-        shared = np.zeros(len(heads.dictionary), bool)
-        shared[heads.indices.to_numpy()[table["share"].to_numpy() > 0]] = True
-        kept = (total >= least) | shared[owner[firsts]]
-        rows = [(*head.rsplit("\n", 1), 2, f, more) for head, f, more in zip(heads.dictionary.take(pa.array(owner[firsts][kept])).to_pylist(), total[kept].tolist(), longer[kept].tolist())]
-        for head, last, f in zip(heads.dictionary.take(pa.array(owner[extends])).to_pylist(), words.dictionary.take(pa.array(word[extends])).to_pylist(), counts[extends].tolist()):
-            lang, prefix = head.rsplit("\n", 1)
-            rows += [(lang, f"{prefix} {last}", 3, f, 0), (lang, f"{prefix.split(' ')[1]} {last}", 2, 0, f)]
+        rows = []
+        partial = ~pc.match_substring_regex(heads.dictionary, r"\n0\n[^\n]*\n[^\n]*$").to_numpy(zero_copy_only=False)  # totals of shares are added up later
+        kept = (total >= least) | partial[owner[firsts]]
+        for head, f, more in zip(heads.dictionary.take(pa.array(owner[firsts][kept])).to_pylist(), total[kept].tolist(), longer[kept].tolist()):
+            lang, _, first, second = head.rsplit("\n", 3)
+            rows.append((lang, f"{first} {second}", 2, f, more))
+        for head, third, f in zip(heads.dictionary.take(pa.array(owner[extends])).to_pylist(), words.dictionary.take(pa.array(word[extends])).to_pylist(), counts[extends].tolist()):
+            lang, _, first, second = head.rsplit("\n", 3)
+            rows += [(lang, f"{first} {second} {third}", 3, f, 0), (lang, f"{second} {third}", 2, 0, f)]
         for i in range(0, len(rows), 1 << 16):
             yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows[i:i + (1 << 16)]), _TOTALS)], schema=_TOTALS)
 
@@ -174,7 +198,8 @@ def collocations(docs: DataFrame, least: int = 10, best: int = 2000, redundant_p
     n = totals.agg(F.sum("n")).first()[0] or 0
     frequent = sorted({row.word for row in words.where(F.col("f") * FREQUENT > n).collect()})
     tasks = max(own.sparkSession.sparkContext.defaultParallelism, -(-n // TASK_WORDS))
-    merged = stripes(own, frequent).repartition(tasks, "lang", "prefix", "share")
+    known = word_map(words.where(F.col("f") >= least))
+    merged = stripes(own, known, frequent).repartition(tasks, "prefix")
     phrases = stored(phrase_counts(merged, least), "phrase-counts")
     parts = phrases.select("lang", "phrase", "f").union(words.where(F.col("f") >= least).select("lang", "word", "f"))
     cut = F.expr("""explode(transform(sequence(1, words - 1), k -> struct(
