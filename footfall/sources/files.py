@@ -24,6 +24,36 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_unless_done(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder unless the target is there already, from an earlier or a concurrent attempt."""
+    if not exists(spark, target):
+        try:
+            move(spark, source, target)
+        except Exception:  # the file system's own errors differ; what counts is whether the target is there
+            if not exists(spark, target):
+                raise
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(text.encode())
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a file this process created in the current run (used for markers it wrote itself)."""
     fs, p = _fs(spark, path)

@@ -4,21 +4,26 @@ A dataset is the folder ``<location>/<name>``; any reader gets exactly its rows
 written next to the datasets and moved to its name when Spark has committed all of it, so a write
 that stops partway is never read. A replaced dataset, or a folder of that name without Spark's
 ``_SUCCESS`` marker, is moved to ``<location>/_replaced``, which readers skip; nothing is deleted.
-Part files follow the order of the written rows.
+A replacement that stopped between its renames is finished when the dataset is next opened here
+(see :mod:`footfall.sources.swaps`). Part files follow the order of the written rows.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.session import join_path
-from footfall.sources import files
+from footfall.sources import files, swaps
 
 SUCCESS = "_SUCCESS"
+WRITING, REPLACED = "_writing", "_replaced"
+#: Column of the folders that a keyed dataset is stored in; no part of its rows.
+BUCKET = "_bucket"
 
 
 def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -30,9 +35,19 @@ def json_scan(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 
 def is_complete(spark: SparkSession, location: str, name: str) -> bool:
+    swaps.finish_replacements(spark, location, name)
     return files.exists(spark, join_path(location, name, SUCCESS))
 
 
+def in_one_file(df: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """The rows in one partition, sorted by ``order`` with NULLs first.
+
+    A single file has a single writer, which only sorts and writes; all that comes before stays parallel.
+    """
+    gathered = df.repartition(1)
+    return gathered.sortWithinPartitions(*order) if order else gathered
+
+
 def json_sink(df: DataFrame, location: str, name: str, replace: bool = False) -> int:
     """Write ``df`` as the dataset ``name`` below ``location`` and return the number of rows.
 
@@ -40,22 +55,27 @@ def json_sink(df: DataFrame, location: str, name: str, replace: bool = False) ->
     NULL fields are omitted from records. Rows are counted by the write itself.
     """
     spark = df.sparkSession
-    if not replace and is_complete(spark, location, name):
+    if is_complete(spark, location, name) and not replace:
         raise FileExistsError(f"dataset {name} already exists below {location}")
     written, attempt = Observation(), f"{name}-{uuid.uuid4().hex[:12]}"
-    path, new = join_path(location, name), join_path(location, "_writing", attempt)
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.json(new)
-    if files.exists(spark, path):
-        files.move(spark, path, join_path(location, "_replaced", attempt))
-    files.move(spark, new, path)
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.json(join_path(location, WRITING, attempt))
+    publish(spark, location, name, attempt)
     return written.get["rows"]
 
 
+def publish(spark: SparkSession, location: str, name: str, attempt: str) -> None:
+    """Put the folder that was written as ``attempt`` in the place of the dataset ``name``."""
+    moves = [(join_path(WRITING, attempt), name)]
+    if files.exists(spark, join_path(location, name)):
+        moves.insert(0, (name, join_path(REPLACED, attempt)))
+    swaps.replace_folders(spark, location, name, moves)
+
+
 def read_dataset(spark: SparkSession, location: str, name: str, schema: T.StructType | str) -> DataFrame:
     """Read a finished dataset with its declared schema."""
     if not is_complete(spark, location, name):
         raise FileNotFoundError(f"no finished dataset {name} below {location}")
-    return spark.read.schema(schema).json(join_path(location, name))
+    return spark.read.schema(schema).json(join_path(location, name)).drop(BUCKET)
 
 
 def count_rows(spark: SparkSession, location: str, name: str) -> int:

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.jobs import cleaning, reporting_job
-from footfall.plans import ingest, merge, staging
+from footfall.plans import ingest, staging
 from footfall.session import join_path
-from footfall.sources import files, jsonl, schemas
+from footfall.sources import files, jsonl, keyed, schemas
 from footfall.sources.tables import RawTables
 from tests.support import assert_same_rows
 
@@ -121,8 +121,8 @@ def test_merge_by_key_replaces_inserts_and_is_idempotent(spark):
     # made-up cleaned rows keyed by review_id
     cur = spark.createDataFrame([("a", 1), ("b", 2)], "review_id string, v int")
     inc = spark.createDataFrame([("b", 20), ("c", 3)], "review_id string, v int")
-    once = merge.merge_by_key(cur, inc, "review_id")
-    twice = merge.merge_by_key(once, inc, "review_id")
+    once = keyed.merge_by_key(cur, inc, "review_id")
+    twice = keyed.merge_by_key(once, inc, "review_id")
     assert sorted(map(tuple, once.collect())) == [("a", 1), ("b", 20), ("c", 3)]
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
 
