@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans import learning, near_duplicates, sketches, staging
 from footfall.plans.checkins import daily_checkins
+from footfall.session import written
 from footfall.sources.tables import RawTables
 
 
@@ -40,7 +41,7 @@ def review_star_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_star_prediction_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of the star model and the share of the most frequent rating."""
-    return learning.star_prediction_quality(review_star_prediction(spark, tables_dir).persist())
+    return learning.star_prediction_quality(written(review_star_prediction(spark, tables_dir), "star-predictions"))
 
 
 def _business_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,12 +52,12 @@ def _business_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def business_open_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each business is open, from profile, hours and activity."""
-    return learning.business_open_prediction(_business_features(spark, tables_dir).persist())
+    return learning.business_open_prediction(written(_business_features(spark, tables_dir), "business-features"))
 
 
 def business_open_prediction_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy and ROC AUC of the open-status model."""
-    return learning.open_prediction_quality(business_open_prediction(spark, tables_dir).persist())
+    return learning.open_prediction_quality(written(business_open_prediction(spark, tables_dir), "open-predictions"))
 
 
 def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:

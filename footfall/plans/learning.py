@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (CountVectorizer, FeatureHasher, HashingTF, IDF, RegexTokenizer, StandardScaler,
                                 StopWordsRemover, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans.businesses import business_weekly_hours
+from footfall.session import scratch_path
 from footfall.sources.schemas import ATTRIBUTE_FIELDS, COMPLIMENT_FIELDS
 
 # Reviews before this day train the star model; the rest are predicted.
@@ -94,6 +95,16 @@ NUMERIC_BUSINESS_FEATURES = ["stars", "log_review_count", "weekly_hours", "open_
                              "days_since_review", "review_span", "log_checkins", "days_since_checkin"]
 
 
+def _stored_model(model: PipelineModel) -> PipelineModel:
+    """The model written and read back, which leaves out its training summary.
+
+    That summary holds the session, which can't be sent to tasks once it has observed metrics.
+    """
+    path = scratch_path(SparkSession.active(), "model")
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def business_open_prediction(features: DataFrame, test_fraction: float = 0.25) -> DataFrame:
     """Probability that each business is open, from a logistic regression fitted on labelled
     businesses outside a hash-chosen hold-out; ``held_out`` marks the rows not used in fitting."""
@@ -107,7 +118,7 @@ def business_open_prediction(features: DataFrame, test_fraction: float = 0.25) -
         VectorAssembler(inputCols=["scaled", "attrs"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(labelled.where(~bucket))
+    model = _stored_model(pipeline.fit(labelled.where(~bucket)))
     scored = model.transform(features.withColumn("held_out", bucket))
     p_open = vector_to_array("probability")[1]
     return scored.select("business_id", "is_open", p_open.alias("open_probability"),

@@ -5,23 +5,30 @@ import re
 
 import pytest
 
-from footfall.jobs import activity, reporting
+from footfall.jobs import activity, reporting, reporting_job
 
 
 def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [reporting.checkin_tip_detail, reporting.checkins_by_tipper_rating,
-                                 reporting.checkins_by_review_rating, reporting.same_day_engagement])
-def test_reports_stay_in_the_jvm_without_cartesian_products(spark, sf001, job):
-    text = plan(job(spark, sf001))
+def report_plan(spark, folder, name):
+    """The plan that makes a report from the raw tables, before it is written."""
+    if name == "same_day_engagement":
+        return plan(reporting.same_day_engagement(spark, folder))
+    return plan(reporting_job.build_reports(reporting_job.staged_inputs(reporting_job.raw_inputs(spark, folder)))[name])
+
+
+@pytest.mark.parametrize("name", [*reporting_job.REPORTS, "same_day_engagement"])
+def test_reports_stay_in_the_jvm_without_cartesian_products(spark, sf001, name):
+    text = report_plan(spark, sf001, name)
+    assert "checkin.parquet" in text
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in text
 
 
 def test_review_scan_reads_only_needed_columns(spark, sf001):
-    text = plan(reporting.checkins_by_review_rating(spark, sf001))
+    text = report_plan(spark, sf001, "checkins_by_review_rating")
     scans = [line for line in text.splitlines() if "review.parquet" in line]
     assert scans and all("ReadSchema: struct<review_id:string,business_id:string,stars:double,date:string>" in s
                          for s in scans)
@@ -52,7 +59,7 @@ def test_reviews_cross_one_exchange_before_the_join(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        tree = plan(reporting.checkins_by_review_rating(spark, sf001))
+        tree = report_plan(spark, sf001, "checkins_by_review_rating")
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
