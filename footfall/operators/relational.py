@@ -13,6 +13,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.text import MISSING, SENTINEL, sentinel_or_null_to
+from footfall.session import written
+
+#: A table of so many row hashes, at 16 bytes each, may be broadcast.
+BROADCAST_HASHES = 1 << 20
+
+
+def _row_hash(df: DataFrame) -> Column:
+    return F.struct(F.xxhash64(*df.columns).alias("low"), F.xxhash64(F.lit(1), *df.columns).alias("high"))
+
+
+def repeated_hashes(df: DataFrame) -> DataFrame:
+    """128-bit hashes that several rows of ``df`` have. Only hashes are shuffled."""
+    counts = df.groupBy(_row_hash(df).alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return written(counts.select("hash"), "repeated-hashes")
+
+
+def repeated_rows(df: DataFrame, repeated: DataFrame, wanted: bool = True) -> DataFrame:
+    """The rows of ``df`` whose hash is in ``repeated``, or the others."""
+    small = F.broadcast(repeated) if repeated.count() <= BROADCAST_HASHES else repeated
+    return df.join(small, _row_hash(df) == small["hash"], "left_semi" if wanted else "left_anti")
+
+
+def distinct_rows(df: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """The rows of ``df`` once each, like ``distinct``, for wide tables with few repeats.
+
+    Rows with a hash of their own pass straight through; only the others, which ``repeated`` holds if it is known,
+    are shuffled and compared. With more repeated hashes than can be broadcast, all rows are shuffled.
+    """
+    repeated = repeated if repeated is not None else repeated_hashes(df)
+    if repeated.count() > BROADCAST_HASHES:
+        return df.distinct()
+    return repeated_rows(df, repeated, wanted=False).union(repeated_rows(df, repeated).distinct())
 
 
 def flatten_structs(df: DataFrame, cols: Sequence[str]) -> DataFrame:

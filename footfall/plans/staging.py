@@ -22,8 +22,8 @@ STATE_RECODE = {"XMS": "XX"}
 UNKNOWN_CATEGORY = "unknownCategory"
 
 
-def _normalised_business(raw: DataFrame) -> DataFrame:
-    return raw.distinct().withColumns({
+def _normalised_business(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({
         "business_id": lowercase("business_id"),
         "city": normalize_place_name("city"),
         "state": recode("state", STATE_RECODE),
@@ -35,23 +35,33 @@ def _normalised_business(raw: DataFrame) -> DataFrame:
 
 def stage_business(raw: DataFrame) -> DataFrame:
     """Businesses for the reports: normalised IDs, city, state, coordinates and categories; no nested records."""
-    return _normalised_business(raw).drop("attributes", "hours")
+    return _normalised_business(raw.distinct()).drop("attributes", "hours")
 
 
-def clean_business(raw: DataFrame, nested: tuple[str, ...] = ("attributes", "hours")) -> DataFrame:
-    """Cleaned businesses: as staged, with attribute and hour fields lifted to columns, then
+def business_rows(rows: DataFrame, nested: tuple[str, ...] = ("attributes", "hours")) -> DataFrame:
+    """Row-wise business cleaning: as staged, with attribute and hour fields lifted to columns, then
     ``None`` and NULL mapped to ``NA`` in every string column except the ID."""
-    flat = flatten_structs(_normalised_business(raw), [c for c in nested if c in raw.columns])
+    flat = flatten_structs(_normalised_business(rows), [c for c in nested if c in rows.columns])
     return sentinel_and_null_to_missing(flat, exclude=("business_id",))
 
 
+def clean_business(raw: DataFrame, nested: tuple[str, ...] = ("attributes", "hours")) -> DataFrame:
+    """Businesses deduplicated and cleaned; see :func:`business_rows`."""
+    return business_rows(raw.distinct(), nested)
+
+
 def clean_checkin(raw: DataFrame) -> DataFrame:
-    """One row per check-in time: packed rows deduplicated, split at every comma, each piece cast to its day.
+    """Packed check-in rows deduplicated and unpacked; see :func:`checkin_rows`."""
+    return checkin_rows(raw.distinct())
+
+
+def checkin_rows(rows: DataFrame) -> DataFrame:
+    """One row per check-in time: packed rows split at every comma, each piece cast to its day.
 
     A NULL string gives no row; a piece that is not a valid day gives a NULL day. The business ID
     keeps its case.
     """
-    pieces = raw.distinct().select("business_id", F.explode(F.split("date", ",")).alias("piece"))
+    pieces = rows.select("business_id", F.explode(F.split("date", ",")).alias("piece"))
     return pieces.select("business_id", to_day("piece").alias("date"))
 
 
@@ -128,8 +138,11 @@ def by_business_day(raw: DataFrame, plan, key: str = "business_id", day: str = "
 
 def clean_user(raw: DataFrame) -> DataFrame:
     """Users deduplicated, the ID lower-cased, ``None`` and NULL strings mapped to ``NA`` (the ID excepted)."""
-    lowered = raw.distinct().withColumn("user_id", lowercase("user_id"))
-    return sentinel_and_null_to_missing(lowered, exclude=("user_id",))
+    return user_rows(raw.distinct())
+
+
+def user_rows(rows: DataFrame) -> DataFrame:
+    return sentinel_and_null_to_missing(rows.withColumn("user_id", lowercase("user_id")), exclude=("user_id",))
 
 
 def user_columns(raw: DataFrame, cols: list[str]) -> DataFrame:
@@ -139,7 +152,11 @@ def user_columns(raw: DataFrame, cols: list[str]) -> DataFrame:
 
 def clean_tip(raw: DataFrame) -> DataFrame:
     """Tips deduplicated, both IDs lower-cased (NULL IDs stay NULL), ``None`` and NULL text and date mapped to ``NA``."""
-    lowered = raw.distinct().withColumns({"user_id": lowercase("user_id"), "business_id": lowercase("business_id")})
+    return tip_rows(raw.distinct())
+
+
+def tip_rows(rows: DataFrame) -> DataFrame:
+    lowered = rows.withColumns({"user_id": lowercase("user_id"), "business_id": lowercase("business_id")})
     return sentinel_and_null_to_missing(lowered, cols=[c for c in string_columns(lowered) if c not in ("user_id", "business_id")])
 
 

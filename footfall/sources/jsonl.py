@@ -57,10 +57,16 @@ def json_sink(df: DataFrame, location: str, name: str, replace: bool = False) ->
     spark = df.sparkSession
     if is_complete(spark, location, name) and not replace:
         raise FileExistsError(f"dataset {name} already exists below {location}")
+    attempt, rows = write_aside(df, location, name)
+    publish(spark, location, name, attempt)
+    return rows
+
+
+def write_aside(df: DataFrame, location: str, name: str) -> tuple[str, int]:
+    """Write ``df`` beside the datasets; return the name to publish it by and the number of rows."""
     written, attempt = Observation(), f"{name}-{uuid.uuid4().hex[:12]}"
     df.observe(written, F.count(F.lit(1)).alias("rows")).write.json(join_path(location, WRITING, attempt))
-    publish(spark, location, name, attempt)
-    return written.get["rows"]
+    return attempt, written.get["rows"]
 
 
 def publish(spark: SparkSession, location: str, name: str, attempt: str) -> None:
