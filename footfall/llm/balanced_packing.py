@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.common import texts
-from footfall.llm.tokens import word_encoder
+from footfall.llm.tokens import byte_encoder
 
 BLOCK_TOKENS = 2_000_000
 #: Cost of attention per squared token, where the rest of the model costs 1 a token (width 1024).
@@ -97,7 +97,7 @@ def packed_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id:
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PIECES)], schema=_PIECES), last
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer, True)
+        encoder = byte_encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 40
         ids, encoded, tokens = [], [], 0
         for batch in batches:

@@ -121,7 +121,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) -
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer, False)
+        encoder = word_encoder(tokenizer)
         part, segment = TaskContext.get().partitionId(), 0
         doc_ids, encoded, size = [], [], 0
 

@@ -1,86 +1,114 @@
-"""Token IDs of whole texts, with the IDs of words kept for their next occurrence.
+"""Token IDs of whole texts by the byte-pair vocabulary of a tokenizer file, faster than the tokenizers library.
 
-A tokenizer that splits at white space gives a word the same IDs wherever it stands, so a text's
-IDs are those of its words in a row. Most words of a corpus are repeats; looking them up is several
-times faster than encoding them anew.
+The vocabulary and its merges are handed to tiktoken, which gives the same IDs. It numbers merges by
+their rank, so it takes only files whose IDs follow the order of the merges, as those of common tokenizers do.
 """
 
 from __future__ import annotations
 
-import re
+import json
+from array import array
 from functools import lru_cache
 
 import numpy as np
+import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 #: Words kept by each Python worker, at some 150 bytes each; beyond it, all are forgotten.
 MOST_WORDS = 1_000_000
-#: White space as the tokenizers' patterns have it.
-_WHITE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-_HAS_WHITE = re.compile(_WHITE)
+#: Byte-level tokenizers split texts by this pattern unless told otherwise.
+BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WORD_END = "</w>"
+
+
+def _bytes_of_characters() -> dict[str, int]:
+    """Byte-level vocabularies write printable Latin-1 characters as they are, and the other bytes as characters from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _encoding(path: str, pattern: str) -> tuple[tiktoken.Encoding, list[str]]:
+    """The vocabulary as a tiktoken encoding and its special tokens. A token that ends a word ends in a zero byte."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {token["content"]: token["id"] for token in content["added_tokens"]}
+    merged = [content["model"]["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in content["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError(f"the IDs of {path} don't follow the order of its merges")
+    characters = _bytes_of_characters()
+    ranks = {}
+    for token, i in content["model"]["vocab"].items():
+        if token not in special:
+            word = token.removesuffix(WORD_END)
+            ranks[bytes(map(characters.__getitem__, word)) + (b"\0" if word != token else b"")] = i
+    return tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens=special), [*special]
+
+
+class ByteEncoder:
+    """Encodes texts by a byte-level tokenizer to little-endian unsigned 32-bit IDs."""
+
+    def __init__(self, path: str):
+        self.encoding, _ = _encoding(path, BYTE_LEVEL)
+
+    def encode(self, text: str) -> bytes:
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizer of a file to little-endian unsigned 32-bit IDs.
+    """Encodes texts by a lower-casing tokenizer that drops white space and marks the ends of words.
 
-    ``keeps_spaces`` tells that the tokenizer joins one space to the word after it, as byte-level
-    ones do; otherwise it must drop white space. Where white space stands next to white space, a
-    space-keeping tokenizer looks at both, so such a text is encoded as a whole.
+    A word has the same IDs wherever it stands, so they are kept for its next occurrence. Words of other than printable
+    Latin characters, whose normal form the tokenizers library knows best, and texts with special tokens are left to that library.
     """
 
-    def __init__(self, path: str, keeps_spaces: bool):
+    _PLAIN = regex.compile(r"[!-~¡-įı-ɏ]+")
+
+    def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.keeps_spaces = keeps_spaces
-        self.words: dict[str, bytes | None] = {}
-        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)  # bytes that each ID stands for
-        for token, i in self.tokenizer.get_vocab().items():
-            self.sizes[i] = len(token.removesuffix("</w>"))
+        self.encoding, self.special = _encoding(path, r"[^\x00\n]+\x00|\n")
+        self.line_end = self.encoding.encode_single_token(b"\n")
+        with open(path, encoding="utf-8") as file:
+            self.piece = regex.compile(json.load(file)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.words: dict[str, bytes] = {"": b""}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def _plainly(self, texts: list[str]) -> list[bytes]:
+        return [array("I", encoded.ids).tobytes() for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode the new words in one go and cut the IDs where the words' bytes end."""
         if len(self.words) > MOST_WORDS:
-            self.words.clear()
-        new = list({w for w in words if w not in self.words})
-        if self.keeps_spaces:
-            plain = [w for w in new if w not in ("", "\n") and not _HAS_WHITE.search(w.removeprefix("\n"))]
-            self.words.update(dict.fromkeys(new))
-            units = [w if w[0] == "\n" else " " + w for w in plain]
-            text = "".join(units)
-        else:
-            plain = [w for w in new if w and not _HAS_WHITE.search(w)]
-            self.words.update((w, self._ids(w).tobytes()) for w in set(new).difference(plain))
-            text = " ".join(plain)
-            units = self.tokenizer.normalizer.normalize_str(text).split(" ")
+            self.words = {"": b""}
+        new = [*set(words).difference(self.words)]
+        plain = new if self._PLAIN.fullmatch("".join(new)) else [word for word in new if self._PLAIN.fullmatch(word)]
         if plain:
-            ids = self._ids(text)
-            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(u.encode()) for u in units])) + 1
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(plain, (4 * ends).tolist()):
-                self.words[word] = raw[start:end]
-                start = end
+            # All in one go, a line each; the IDs of the line ends then tell the words apart.
+            lines = self.piece.sub(r"\g<0>" + "\0", "\n".join(plain).lower())
+            ids = self.encoding.encode_to_numpy(lines).astype("<u4", copy=False)
+            ends = (4 * np.flatnonzero(ids == self.line_end)).tolist()
+            raw = ids.tobytes()
+            self.words.update(zip(plain, map(raw.__getitem__, map(slice, [0, *(end + 4 for end in ends)], [*ends, len(raw)]))))
+        if len(plain) < len(new):
+            others = [word for word in new if word not in self.words]
+            self.words.update(zip(others, self._plainly(others)))
 
     def encode(self, text: str) -> bytes:
-        if self.keeps_spaces:
-            first, *words = text.replace("\n", " \n").split(" ")
-            if not first or _HAS_WHITE.search(first):
-                return self._ids(text).tobytes()
-        else:
-            first, words = "", text.replace("\n", " ").split(" ")
+        if any(token in text for token in self.special):
+            return self._plainly([text])[0]
+        words = text.replace("\n", " ").split(" ")
         try:
-            ids = list(map(self.words.__getitem__, words))
+            return b"".join(map(self.words.__getitem__, words))
         except KeyError:
             self._learn(words)
-            ids = list(map(self.words.__getitem__, words))
-        if None in ids:
-            return self._ids(text).tobytes()
-        return (self._ids(first).tobytes() if first else b"") + b"".join(ids)
+            return b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str, keeps_spaces: bool) -> WordEncoder:
+def byte_encoder(path: str) -> ByteEncoder:
     """The encoder of this Python worker, which later tasks use again."""
-    return WordEncoder(path, keeps_spaces)
+    return ByteEncoder(path)
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)

@@ -10,7 +10,7 @@ from footfall.llm.balanced_packing import pack, packed_documents
 from footfall.llm.queries import document_segmentations
 from footfall.llm.segment_sampling import Vocabulary, sample_segmentations, sampled_segmentations
 from footfall.llm.token_archive import decode_segment, encode_segment, read_archive, write_archive
-from footfall.llm.tokens import WordEncoder
+from footfall.llm.tokens import ByteEncoder, WordEncoder
 
 ODD = ["", " ", "  a", "a  b ", "\n", "a\n b", "a \nb\n\n", "it's 's", "x\x1cy", "a\xa0b", "é ́", "<|endoftext|> x", "ΑΣ Σ", "日本 語", "\ta\t b"]
 
@@ -19,12 +19,13 @@ def _path(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@pytest.mark.parametrize("name,keeps", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
-def test_word_encoder_equals_the_tokenizer(name, keeps):
-    encoder, plain = WordEncoder(_path(name), keeps), Tokenizer.from_file(_path(name))
-    plain.encode_special_tokens = True
-    for text in ODD * 2:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+@pytest.mark.parametrize("name,encoder", [("byte_bpe_50k.json", ByteEncoder), ("word_bpe_49k.json", WordEncoder)])
+def test_encoders_equal_the_tokenizer(odd_docs, name, encoder):
+    encoder, plain = encoder(_path(name)), Tokenizer.from_file(_path(name))
+    odd = ODD + ["a<|endoftext|>b<|startoftext|>", "İI ıŒ Ǆ ß ſ K", "x\x00y \x00", "can't CAN'T 12a3 ½ ²", "e\u0301 \ud7a3 \u1100\u1161", "\xad \u200b a\u200bb", "</w> a</w>"]
+    texts = odd * 2 + [r.text or "" for r in odd_docs.collect()] + ["".join(map(chr, range(i, i + 500))) + " x" for i in range(0, 12000, 500)]
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_packing_covers_every_token_once(odd_docs, no_docs):
