@@ -116,12 +116,19 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("_record").isNull()).select("line_id", "line")
 
 
-def nested_keys(records: DataFrame, col: str) -> list[str]:
-    """Distinct keys of a map column: weekday names in week order, then the rest sorted. The key
-    vocabulary is small (attribute and day names), so only the distinct key set reaches the driver."""
-    keys = records.select(F.explode(F.map_keys(col)).alias("k")).distinct().orderBy("k")
-    found = [r["k"] for r in keys.collect()]
-    return [d for d in WEEKDAYS if d in found] + [k for k in found if k not in WEEKDAYS]
+def nested_keys(records: DataFrame, cols: tuple[str, ...] = NESTED) -> dict[str, list[str]]:
+    """Distinct keys of each map column: weekday names in week order, then the rest sorted.
+
+    One scan finds the keys of all columns. The key vocabulary is small (attribute and day names),
+    so only the distinct key set reaches the driver.
+    """
+    def named(column: str) -> Column:
+        keys = F.coalesce(F.map_keys(column), F.array().cast("array<string>"))
+        return F.transform(keys, lambda key: F.struct(F.lit(column).alias("column"), key.alias("key")))
+
+    found = records.select(F.inline(F.concat(*map(named, cols)))).distinct().collect()
+    keys = {c: sorted(row["key"] for row in found if row["column"] == c) for c in cols}
+    return {c: [d for d in WEEKDAYS if d in own] + [k for k in own if k not in WEEKDAYS] for c, own in keys.items()}
 
 
 def lift_maps(records: DataFrame, keys: dict[str, list[str]]) -> DataFrame:
@@ -137,8 +144,7 @@ def clean_business_from_json(lines: DataFrame) -> DataFrame:
     """Business cleaning over raw JSON lines: every attribute and hour key found becomes its own
     column, then the rules of :func:`clean_business` apply (dedup, normalisation, ``NA`` fill)."""
     records = business_records(lines)
-    keys = {c: nested_keys(records, c) for c in NESTED}
-    present = {c: k for c, k in keys.items() if k}
+    present = {c: k for c, k in nested_keys(records).items() if k}
     lifted = lift_maps(records, present).drop("line_id", "bad_types", *[c for c in NESTED if c not in present])
     names = [k for ks in present.values() for k in ks]
     if len(names) != len(set(names)) or set(names) & set(JSON_FIELDS):

@@ -69,9 +69,12 @@ def write_aside(df: DataFrame, location: str, name: str) -> tuple[str, int]:
     return attempt, written.get["rows"]
 
 
-def publish(spark: SparkSession, location: str, name: str, attempt: str) -> None:
-    """Put the folder that was written as ``attempt`` in the place of the dataset ``name``."""
-    moves = [(join_path(WRITING, attempt), name)]
+def publish(spark: SparkSession, location: str, name: str, attempt: str, also: Sequence[tuple[str, str]] = ()) -> None:
+    """Put the folder that was written as ``attempt`` in the place of the dataset ``name``.
+
+    ``also`` are further renames that belong to it, as paths below ``location``.
+    """
+    moves = [(join_path(WRITING, attempt), name), *also]
     if files.exists(spark, join_path(location, name)):
         moves.insert(0, (name, join_path(REPLACED, attempt)))
     swaps.replace_folders(spark, location, name, moves)
