@@ -11,15 +11,17 @@ from footfall.sources import jsonl
 from footfall.sources.tables import RawTables
 
 
-def _review_days(raw: RawTables, cols: list[str]) -> DataFrame:
-    """Staged reviews (business, day and ``cols``) partitioned by business and day."""
+def _review_days(raw: RawTables, cols: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Staged reviews (business, day and ``cols``) partitioned by business and day, and their busy days."""
     projected = staging.copies_by_key(raw.review, "review_id", ["business_id", "date", *cols])
-    return staging.by_business_day(projected, staging.stage_review)
+    busy = staging.busy_days(projected)
+    return staging.by_business_day(projected, staging.stage_review, busy), busy
 
 
-def _tip_days(raw: RawTables) -> DataFrame:
-    """Staged tips partitioned by business and day."""
-    return staging.by_business_day(raw.tip, staging.stage_tip)
+def _tip_days(raw: RawTables) -> tuple[DataFrame, DataFrame | None]:
+    """Staged tips partitioned by business and day, and their busy days."""
+    busy = staging.busy_days(raw.tip)
+    return staging.by_business_day(raw.tip, staging.stage_tip, busy), busy
 
 
 def _written(report: DataFrame, name: str) -> DataFrame:
@@ -47,25 +49,27 @@ def stage_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 def checkin_tip_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every same-day pairing of a check-in and a tip, with business details and the tip author."""
     raw = RawTables(spark, tables_dir)
-    return _written(reports.checkin_tip_detail(staging.clean_checkin(raw.checkin), _tip_days(raw),
-                                      staging.user_columns(raw.visitor, ["name", "average_stars"]),
-                                      staging.stage_business(raw.business)), "checkin_tip_detail")
+    tips, busy = _tip_days(raw)
+    return _written(reports.checkin_tip_detail(staging.clean_checkin(raw.checkin), tips,
+                                               staging.user_columns(raw.visitor, ["name", "average_stars"]),
+                                               staging.stage_business(raw.business), busy), "checkin_tip_detail")
 
 
 def checkins_by_tipper_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Same-day check-in and tip pairings counted per business name, stars, day and the author's average stars."""
     raw = RawTables(spark, tables_dir)
-    return _written(reports.checkins_by_tipper_rating(staging.clean_checkin(raw.checkin), _tip_days(raw),
-                                             staging.user_columns(raw.visitor, ["average_stars"]),
-                                             staging.stage_business(raw.business)), "checkins_by_tipper_rating")
+    tips, busy = _tip_days(raw)
+    return _written(reports.checkins_by_tipper_rating(staging.clean_checkin(raw.checkin), tips,
+                                                      staging.user_columns(raw.visitor, ["average_stars"]),
+                                                      staging.stage_business(raw.business), busy), "checkins_by_tipper_rating")
 
 
 def checkins_by_review_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Same-day check-in and review pairings counted per business name, stars, day and review stars."""
     raw = RawTables(spark, tables_dir)
-    return _written(reports.checkins_by_review_rating(staging.clean_checkin(raw.checkin),
-                                             _review_days(raw, ["stars"]),
-                                             staging.stage_business(raw.business)), "checkins_by_review_rating")
+    reviews, busy = _review_days(raw, ["stars"])
+    return _written(reports.checkins_by_review_rating(staging.clean_checkin(raw.checkin), reviews,
+                                                      staging.stage_business(raw.business), busy), "checkins_by_review_rating")
 
 
 def top_checkin_review_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,5 +80,5 @@ def top_checkin_review_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def same_day_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per known business and check-in day: check-ins, tips, reviews and the pairs each report counts."""
     raw = RawTables(spark, tables_dir)
-    return reports.same_day_engagement(staging.clean_checkin(raw.checkin), _tip_days(raw), _review_days(raw, []),
+    return reports.same_day_engagement(staging.clean_checkin(raw.checkin), _tip_days(raw)[0], _review_days(raw, [])[0],
                                        staging.stage_business(raw.business))

@@ -23,26 +23,30 @@ REPORTS = ("checkin_tip_detail", "checkins_by_tipper_rating", "checkins_by_revie
 SUMMARY = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows_written", T.LongType())])
 
 
-def staged_inputs(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five staged inputs, projected to the report columns."""
+def staged_inputs(raw: dict[str, DataFrame], task_rows: int = 1_000_000) -> dict[str, DataFrame]:
+    """The five staged inputs, projected to the report columns, and the busy days of tips and reviews if there are any.
+
+    A business-day with more than ``task_rows`` tips or reviews is split over several tasks.
+    """
+    review_days = staging.copies_by_key(raw["review"], "review_id", ["business_id", "date", "stars"])
+    busy = {"busy_tips": staging.busy_days(raw["tip"], task_rows), "busy_reviews": staging.busy_days(review_days, task_rows)}
     return {
         "checkin": staging.clean_checkin(raw["checkin"]).select("business_id", "date"),
-        "tip": staging.by_business_day(raw["tip"], staging.stage_tip).select("user_id", "business_id", "date"),
+        "tip": staging.by_business_day(raw["tip"], staging.stage_tip, busy["busy_tips"]).drop("text", "compliment_count"),
         "user": staging.user_columns(raw["visitor"], ["name", "average_stars"]),
         "business": staging.stage_business(raw["business"]).select(
             "business_id", "name", "address", "city", "state", "stars"),
-        "review": staging.by_business_day(staging.copies_by_key(raw["review"], "review_id", ["business_id", "date", "stars"]),
-                                          staging.stage_review),
-    }
+        "review": staging.by_business_day(review_days, staging.stage_review, busy["busy_reviews"]),
+    } | {name: days for name, days in busy.items() if days is not None}
 
 
 def build_reports(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The three reports over the staged inputs, by report name."""
     c, t, u, b, r = (staged[k] for k in ("checkin", "tip", "user", "business", "review"))
     return {
-        "checkin_tip_detail": reports.checkin_tip_detail(c, t, u, b),
-        "checkins_by_tipper_rating": reports.checkins_by_tipper_rating(c, t, u, b),
-        "checkins_by_review_rating": reports.checkins_by_review_rating(c, r, b),
+        "checkin_tip_detail": reports.checkin_tip_detail(c, t, u, b, staged.get("busy_tips")),
+        "checkins_by_tipper_rating": reports.checkins_by_tipper_rating(c, t, u, b, staged.get("busy_tips")),
+        "checkins_by_review_rating": reports.checkins_by_review_rating(c, r, b, staged.get("busy_reviews")),
     }
 
 

@@ -56,6 +56,11 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def key_rows(raw: DataFrame, name: str) -> DataFrame:
+    """The columns of a table that tell whether rows are repeats of each other."""
+    return copies_by_key(raw, ENTITY_KEYS[name], []) if name in ("review", "visitor") else raw
+
+
 def _distinct(tables: dict[str, DataFrame], name: str, cols: Iterable[str]) -> DataFrame:
     """A table without exact repeats, with at least ``cols``.
 

@@ -5,7 +5,8 @@ calendar day*. A busy business-day yields check-ins x reviews combinations, so t
 build those pairs row by row: each side is first counted per business, day (and rating), the
 counts are joined, and products of counts are summed. Only the detail report, whose rows are the
 pairs themselves, expands counts back into rows, and it does so after all joins have run on the
-compact counts.
+compact counts. Tips and reviews may come with their busy days split over several tasks
+(:func:`footfall.plans.staging.by_business_day`); the reports then take the same ``busy`` days.
 """
 
 from __future__ import annotations
@@ -27,6 +28,22 @@ def daily_checkin_counts(checkins: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("checkins")))
 
 
+def _parts(rows: DataFrame) -> list[str]:
+    """The column that splits busy business-days, where ``rows`` were staged with one."""
+    return ["day_part"] if "day_part" in rows.columns else []
+
+
+def _with_checkins(counts: DataFrame, daily: DataFrame, busy: DataFrame | None) -> DataFrame:
+    """``counts`` joined with the check-ins of the same business and day.
+
+    Where the counts come in parts of a day, the day's check-ins are repeated for each part of a ``busy`` day.
+    """
+    if _parts(counts):
+        part = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("day_part")
+        daily = daily.join(F.broadcast(busy), ["business_id", "day"], "left").select(*daily.columns, part)
+    return counts.join(daily, ["business_id", "day", *_parts(counts)])
+
+
 def _business_dims(businesses: DataFrame) -> DataFrame:
     return businesses.where(F.col("business_id").isNotNull()).select(
         "business_id", F.col("name").alias("business_name"), F.col("stars").alias("business_stars"))
@@ -34,18 +51,19 @@ def _business_dims(businesses: DataFrame) -> DataFrame:
 
 def _tip_counts(tips: DataFrame) -> DataFrame:
     return (tips.where(F.col("business_id").isNotNull() & F.col("date").isNotNull() & F.col("user_id").isNotNull())
-            .groupBy("business_id", F.col("date").alias("day"), "user_id")
+            .groupBy("business_id", F.col("date").alias("day"), *_parts(tips), "user_id")
             .agg(F.count(F.lit(1)).alias("tips")))
 
 
-def checkin_tip_detail(checkins: DataFrame, tips: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+def checkin_tip_detail(checkins: DataFrame, tips: DataFrame, users: DataFrame, businesses: DataFrame,
+                       busy: DataFrame | None = None) -> DataFrame:
     """One row per same-day (check-in, tip) combination with business details and the tip author.
 
     Tips by unknown authors drop out; repeats on either side multiply. Ordered by business name,
     then check-in day, NULLs first.
     """
     daily = daily_checkin_counts(checkins)
-    tip_days = _tip_counts(tips).join(daily, ["business_id", "day"])
+    tip_days = _with_checkins(_tip_counts(tips), daily, busy)
     authors = users.where(F.col("user_id").isNotNull()).select(
         "user_id", F.col("name").alias("user_name"), F.col("average_stars").alias("user_average_stars"))
     places = businesses.where(F.col("business_id").isNotNull()).select(
@@ -63,13 +81,13 @@ def _with_week_year(df: DataFrame) -> DataFrame:
 
 
 def checkins_by_tipper_rating(checkins: DataFrame, tips: DataFrame, users: DataFrame,
-                              businesses: DataFrame) -> DataFrame:
+                              businesses: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Same-day (check-in, tip) pairs counted per business name, stars, day and the author's average stars.
 
     Businesses sharing a name and stars merge. The counts sum to the detail report's row count.
     """
     daily = daily_checkin_counts(checkins)
-    pairs = (_tip_counts(tips).join(daily, ["business_id", "day"])
+    pairs = (_with_checkins(_tip_counts(tips), daily, busy)
              .select("business_id", "day", "user_id", (F.col("tips") * F.col("checkins")).alias("pairs")))
     raters = users.where(F.col("user_id").isNotNull()).select("user_id", F.col("average_stars").alias("user_average_stars"))
     per_business = (pairs.join(raters, "user_id")
@@ -82,7 +100,8 @@ def checkins_by_tipper_rating(checkins: DataFrame, tips: DataFrame, users: DataF
     return sort_rows(out, REPORT_ORDER)
 
 
-def checkins_by_review_rating(checkins: DataFrame, reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+def checkins_by_review_rating(checkins: DataFrame, reviews: DataFrame, businesses: DataFrame,
+                              busy: DataFrame | None = None) -> DataFrame:
     """Same-day (check-in, review) pairs counted per business name, stars, day and review stars.
 
     Reviews are counted per business, day and stars before the join, so the largest table is
@@ -90,9 +109,9 @@ def checkins_by_review_rating(checkins: DataFrame, reviews: DataFrame, businesse
     """
     daily = daily_checkin_counts(checkins)
     review_days = (reviews.where(F.col("business_id").isNotNull() & F.col("date").isNotNull())
-                   .groupBy("business_id", F.col("date").alias("day"), F.col("stars").alias("review_stars"))
+                   .groupBy("business_id", F.col("date").alias("day"), *_parts(reviews), F.col("stars").alias("review_stars"))
                    .agg(F.count(F.lit(1)).alias("reviews")))
-    pairs = (review_days.join(daily, ["business_id", "day"])
+    pairs = (_with_checkins(review_days, daily, busy)
              .select("business_id", "day", "review_stars", (F.col("reviews") * F.col("checkins")).alias("pairs")))
     grouped = (pairs.join(_business_dims(businesses), "business_id")
                .groupBy("business_name", "business_stars", F.col("day").alias("checkin_date"), "review_stars")

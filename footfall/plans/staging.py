@@ -122,7 +122,22 @@ def review_columns(raw: DataFrame, cols: list[str]) -> DataFrame:
     return stage_review(copies_by_key(raw, "review_id", cols))
 
 
-def by_business_day(raw: DataFrame, plan, key: str = "business_id", day: str = "date") -> DataFrame:
+def busy_days(raw: DataFrame, task_rows: int = 1_000_000, key: str = "business_id", day: str = "date") -> DataFrame | None:
+    """``(business_id, day, parts)`` of the business-days with more rows than one task should hold, or None without any.
+
+    They are counted on the rows whose hash falls into a fixed share, about a thousand for such a day. The
+    count only decides how many tasks share a day, never what is counted in it. There are at most as many
+    busy days as ``task_rows`` fits into the table, so the result is small enough to broadcast.
+    """
+    one_in = max(1, task_rows // 1000)
+    share = raw.where(F.pmod(F.xxhash64(*raw.columns), F.lit(one_in)) == 0)
+    rows = F.count(F.lit(1)) * one_in
+    busy = (share.groupBy(lowercase(key).alias("business_id"), to_day(day).alias("day"))
+            .agg(F.ceil(rows / task_rows).cast("int").alias("parts")).where("parts > 1")).toArrow()
+    return raw.sparkSession.createDataFrame(busy) if busy.num_rows else None
+
+
+def by_business_day(raw: DataFrame, plan, busy: DataFrame | None, key: str = "business_id", day: str = "date") -> DataFrame:
     """Apply a deduplicating staging ``plan`` so that its output is hash-partitioned by the
     lower-cased business ID and the day.
 
@@ -130,12 +145,26 @@ def by_business_day(raw: DataFrame, plan, key: str = "business_id", day: str = "
     so grouping on them as well leaves the groups unchanged, while the shuffle that removes
     repeats also places each (business, day) in one partition. Counts per business and day and
     joins on them then reuse that partitioning instead of shuffling again.
+
+    If there are ``busy`` days (see :func:`busy_days`), rows also get a ``day_part`` and are partitioned by it too, so that
+    no task gets all rows of such a day. All other days have the one part 0.
     """
-    keyed = raw.withColumns({"_key": lowercase(key), "_day": to_day(day)}).repartition("_key", "_day")
-    staged = plan(keyed)
+    keyed = raw.withColumns({"_key": lowercase(key), "_day": to_day(day)})
+    if busy is None:
+        staged = plan(keyed.repartition("_key", "_day"))
+    else:
+        staged = plan(_in_parts(keyed, busy, raw.columns).repartition("_key", "_day", "day_part"))
     return staged.withColumns({key: F.col("_key"), day: F.col("_day")}).drop("_key", "_day")
 
 
+def _in_parts(keyed: DataFrame, busy: DataFrame, cols: list[str]) -> DataFrame:
+    """Add ``day_part``, by a hash of ``cols`` so that repeated rows stay together."""
+    days = busy.select(F.col("business_id").alias("_busy_key"), F.col("day").alias("_busy_day"), F.col("parts").alias("_parts"))
+    same_day = keyed["_key"].eqNullSafe(days["_busy_key"]) & keyed["_day"].eqNullSafe(days["_busy_day"])
+    part = F.coalesce(F.pmod(F.xxhash64(F.lit("part"), *cols), F.col("_parts")), F.lit(0)).cast("int")
+    return keyed.join(F.broadcast(days), same_day, "left").withColumn("day_part", part).drop(*days.columns)
+
+
 def clean_user(raw: DataFrame) -> DataFrame:
     """Users deduplicated, the ID lower-cased, ``None`` and NULL strings mapped to ``NA`` (the ID excepted)."""
     return user_rows(raw.distinct())
