@@ -4,9 +4,11 @@ Words become symbols: insult, threat, target (who is meant), negation, report (o
 Three small transducers are composed into one: the first marks what a negation covers, the second
 what is reported speech, the third reads a clause and tells at its end what was matched, such as an
 insult with a target. A text's score sums the weights of its matched clauses; a word alone has none.
+Quoted clauses count as reported if a word of saying stands in the same sentence before the quote or in the clause after it.
 
-Word stems that mark insults in labelled texts join the word list, and the clause weights are fitted
-to the same labels. Both use a sample of at most ``SAMPLE`` labelled rows, those with the least hashes.
+Word stems that mark insults in labelled texts join the word list. They are learned from all labelled toxic texts
+and tested for significance against the others, so that a language with few labels is learned too. The others, and the
+texts that the clause weights are fitted to, are a sample of at most ``SAMPLE`` labelled rows, those with the least hashes.
 """
 
 from __future__ import annotations
@@ -23,9 +25,9 @@ from pyspark.sql import functions as F
 from footfall.llm.common import mapped, stored, texts
 
 SAMPLE = 20_000
-#: Labelled toxic texts that a stem must be in, and how much likelier it must be there than in others.
-MIN_TEXTS = 10
-MIN_LIFT = 100.0
+#: How much likelier an insult's stem must be in toxic texts than in others, and the expected number of stems learned by chance.
+MIN_LIFT = 50.0
+CHANCE = 0.01
 STEM_BYTES = (4, 5, 6, 7, 8)
 
 INSULTS = "idiot moron stupid scum trash loser pathetic worthless disgusting clown dumb imbecile coward vermin".split()
@@ -35,6 +37,8 @@ NEGATIONS = "not no never neither nor without isn't aren't wasn't don't doesn't
 REPORTS = "said says say wrote writes told tells claimed claims called quoted quote according".split()
 _WORDS = {w.encode(): symbol for symbol, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words}
 _CLAUSE = re.compile(rb"[.,;:!?\n()|]+")
+_SENTENCE_END = re.compile(rb"[.!?]")
+_QUOTE_MARKS = re.compile("[\u201c\u201d\u201e\u201f\u00ab\u00bb]")
 _LETTERS = bytes(c if c >= 128 or chr(c).isalpha() or c == 39 else 32 for c in range(256))
 
 #: What a clause can match, with the weight before any label is seen.
@@ -96,6 +100,26 @@ def _clause() -> Arcs:
 GRAMMAR = compose(compose(_negation(), _reported()), _clause())
 
 
+def _reports(words: bytes) -> bool:
+    return any(_WORDS.get(w) == "report" for w in words.translate(_LETTERS).split())
+
+
+def clauses(text: str) -> tuple[list[bytes], list[bytes]]:
+    """The lower-cased clauses of a text: its own, and those that it quotes as said by someone."""
+    if '"' not in (text := _QUOTE_MARKS.sub('"', text)):
+        return _CLAUSE.split(text.encode().lower()), []
+    own, quoted = [], []
+    for line in text.encode().lower().split(b"\n"):
+        parts = line.split(b'"')
+        for i in range(1, len(parts) - 1, 2):
+            before, after = _SENTENCE_END.split(parts[i - 1])[-1], _CLAUSE.split(parts[i + 1].lstrip(b" ,"))[0]
+            if _reports(before) or _reports(after):
+                quoted += _CLAUSE.split(parts[i])
+                parts[i] = b","
+        own += _CLAUSE.split(b" ".join(parts))
+    return own, quoted
+
+
 class Lexicon:
     """Symbols of words; insults and threats are told by how a word begins."""
 
@@ -113,22 +137,22 @@ class Lexicon:
 
     def matches(self, text: str) -> list[int]:
         """How often the text's clauses match each of ``KINDS``."""
-        raw = text.encode().lower()
         found = Counter()
-        if not self.starts.isdisjoint([w[:4] for w in set(raw.translate(_LETTERS).split())]):
-            for clause in _CLAUSE.split(raw):
+        if not self.starts.isdisjoint([w[:4] for w in set(text.encode().lower().translate(_LETTERS).split())]):
+            own, quoted = clauses(text)
+            for clause, said in [*((c, []) for c in own), *((c, ["report"]) for c in quoted)]:
                 state = 0
-                for symbol in [*map(self.symbol, clause.translate(_LETTERS).split()), "end"]:
+                for symbol in [*said, *map(self.symbol, clause.translate(_LETTERS).split()), "end"]:
                     state, result = GRAMMAR[state, symbol]
                     if result:
                         found[result] += 1
         return [found[kind] for kind in KINDS]
 
 
-def _learned_stems(sample: DataFrame) -> list[bytes]:
-    """Stems that many toxic and hardly any other labelled texts have; of nested ones the shortest.
+def _learned_stems(labelled: DataFrame) -> list[bytes]:
+    """Stems that more toxic and fewer other labelled texts have than chance explains; of nested ones the shortest.
 
-    A stem must also follow many different words, which the rare words of a much-copied text don't.
+    Texts count only as far as the stem follows different words in them, so a much-copied text teaches as one.
     """
     def rows(batch):
         clean, toxic, before = Counter(), Counter(), Counter()
@@ -144,13 +168,18 @@ def _learned_stems(sample: DataFrame) -> list[bytes]:
         stems = list(clean.keys() | toxic.keys())
         return {"stem": stems} | {name: [counts[s] for s in stems] for name, counts in (("clean", clean), ("toxic", toxic), ("before", before))}
 
-    totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    totals = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return []
-    lift = (F.col("toxic") / totals[1]) / ((F.col("clean") + 0.5) / totals[0])
-    found = (mapped(sample.select("text", "toxic"), rows, "stem binary, clean bigint, toxic bigint, before bigint")
-             .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.bit_count(F.bit_or("before")).alias("before"))
-             .where((F.col("toxic") >= MIN_TEXTS) & (F.col("before") >= MIN_TEXTS) & (lift >= MIN_LIFT)).select("stem").collect())
+    counts = stored(mapped(labelled.select("text", "toxic"), rows, "stem binary, clean bigint, toxic bigint, before bigint")
+                    .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"), F.bit_count(F.bit_or("before")).alias("before"))
+                    .where("toxic > 0"), "stem-counts")
+    expected = (F.col("clean") + 0.5) * (totals[1] / totals[0])
+    seen = F.least("toxic", "before")
+    # Chernoff's bound of the probability that a Poisson number with this mean comes to as many
+    chance = seen - expected + seen * F.log(expected / seen)
+    found = (counts.where((seen > expected) & (F.col("toxic") >= MIN_LIFT * expected) & (chance <= float(np.log(CHANCE / max(1, counts.count())))))
+             .select("stem").collect())
     stems: set[bytes] = set()
     for stem in sorted((bytes(r.stem) for r in found), key=lambda s: (len(s), s)):
         if not any(stem[:n] in stems for n in STEM_BYTES):
@@ -162,12 +191,22 @@ def fitted_weights(matches: np.ndarray, toxic: np.ndarray, strength: float = 1.0
     """Bias and clause weights by logistic regression that is pulled to the prior weights."""
     x = np.column_stack([np.ones(len(matches)), np.log1p(matches)])
     prior = np.array([PRIOR_BIAS, *KINDS.values()])
+
+    def loss(weights):
+        z = x @ weights
+        return np.logaddexp(0, z).sum() - z @ toxic + strength / 2 * ((weights - prior) ** 2).sum()
+
     weights = prior.copy()
-    for _ in range(25):
+    while True:
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         gradient = x.T @ (p - toxic) + strength * (weights - prior)
-        weights -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + strength * np.eye(len(prior)), gradient)
-    return weights
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + strength * np.eye(len(prior)), gradient)
+        # a whole Newton step can overshoot where the labels are cleanly separated
+        while loss(weights - step) > loss(weights) and np.abs(step).max() > 1e-9:
+            step /= 2
+        if np.abs(step).max() <= 1e-9 or loss(weights) - loss(weights - step) <= 1e-9:
+            return weights
+        weights -= step
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
@@ -177,10 +216,12 @@ def toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     Without labels of both kinds, the word list and the prior weights alone decide.
     """
     rows = texts(docs, held_out.alias("held_out"))
-    chosen = (labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"), held_out.alias("held_out"))
-              .where("NOT held_out").drop("held_out").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
+    known = (labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"), held_out.alias("held_out"))
+             .where("NOT held_out").drop("held_out"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     sample = stored(rows.where("NOT held_out").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
-    lexicon = Lexicon(_learned_stems(sample))
+    toxic = rows.where("NOT held_out").join(known.where("toxic = 1"), "doc_id").select("text", "toxic")
+    lexicon = Lexicon(_learned_stems(sample.where("toxic = 0").unionByName(toxic)))
 
     def matched(batch):
         return {"toxic": batch["toxic"], "matches": [lexicon.matches(t) for t in batch["text"]]}
