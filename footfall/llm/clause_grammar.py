@@ -6,9 +6,9 @@ what is reported speech, the third reads a clause and tells at its end what was
 insult with a target. A text's score sums the weights of its matched clauses; a word alone has none.
 Quoted clauses count as reported if a word of saying stands in the same sentence before the quote or in the clause after it.
 
-Word stems that mark insults in labelled texts join the word list. They are learned from all labelled toxic texts
-and tested for significance against the others, so that a language with few labels is learned too. The others, and the
-texts that the clause weights are fitted to, are a sample of at most ``SAMPLE`` labelled rows, those with the least hashes.
+Word stems that mark insults in labelled texts join the word list. The clause weights are fitted to a sample of
+at most ``SAMPLE`` labelled rows, those with the least hashes. The stems are learned from as many toxic texts and tested for
+significance against the others of that sample, so that a language with few labels is learned too.
 """
 
 from __future__ import annotations
@@ -218,10 +218,13 @@ def toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
     rows = texts(docs, held_out.alias("held_out"))
     known = (labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"), held_out.alias("held_out"))
              .where("NOT held_out").drop("held_out"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = stored(rows.where("NOT held_out").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
-    toxic = rows.where("NOT held_out").join(known.where("toxic = 1"), "doc_id").select("text", "toxic")
-    lexicon = Lexicon(_learned_stems(sample.where("toxic = 0").unionByName(toxic)))
+
+    def sampled(labelled: DataFrame) -> DataFrame:
+        chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+        return stored(rows.where("NOT held_out").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
+
+    sample = sampled(known)
+    lexicon = Lexicon(_learned_stems(sample.where("toxic = 0").unionByName(sampled(known.where("toxic = 1")))))
 
     def matched(batch):
         return {"toxic": batch["toxic"], "matches": [lexicon.matches(t) for t in batch["text"]]}
