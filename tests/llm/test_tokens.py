@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from footfall.llm.balanced_packing import pack, packed_documents
 from footfall.llm.queries import document_segmentations
-from footfall.llm.segment_sampling import Vocabulary, sample_segmentations, sampled_segmentations
+from footfall.llm.segment_sampling import Vocabulary, sample_segmentations, sample_texts, sampled_segmentations
 from footfall.llm.token_archive import decode_segment, encode_segment, read_archive, write_archive
 from footfall.llm.tokens import ByteEncoder, WordEncoder
 
@@ -95,3 +95,14 @@ def test_segmentations_are_drawn_without_replacement():
         assert all(abs(drawn.count(ids) / len(runs) - expected[ids]) < 0.03 for ids in chance)
     every = sample_segmentations(vocabulary, "ab é", 50, "0")
     assert {tuple(ids) for ids, _, _ in every} == set(chance) and all(inclusion == 1 for _, _, inclusion in every)
+
+
+def test_texts_searched_together_get_the_samples_they_get_alone():
+    vocabulary = Vocabulary(_path("piece_bpe_32k.model"))
+    texts = [*ODD, "x" * 3000, "the old garden " * 500]
+    rows, samples = sample_texts(vocabulary, texts, 3, [str(i) for i in range(len(texts))])
+    together = list(zip(rows.tolist(), *(samples[c].to_pylist() for c in ("ids", "log_probability", "inclusion"))))
+    for i, text in enumerate(texts):
+        own, alone = [row[1:] for row in together if row[0] == i], sample_segmentations(vocabulary, text, 3, str(i))
+        assert [ids for ids, *_ in own] == [ids for ids, *_ in alone] and len({tuple(ids) for ids, *_ in own}) == len(own)
+        assert np.allclose([p for _, *p in own], [p for _, *p in alone]) and all(vocabulary.decode(ids) == text for ids, *_ in own)
