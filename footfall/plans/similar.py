@@ -1,12 +1,14 @@
 """Businesses with the most similar category sets (Jaccard index), five per business, exactly.
 
-Businesses with equal sets are one class. Each class first meets a few classes per category, which
-gives a lower bound for the similarity of its last place. A class at or above that bound shares so
-many categories that it has one of the rarest few; only those are looked up in full.
+Businesses with equal sets are one class. The classes are split into blocks, and each task compares
+one block with another. It keeps the few best classes for each class, so no pairs are shuffled.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from footfall.plans.businesses import category_list
 from footfall.session import checkpoint_root
 
 TOP = 5
-#: Classes per category that the first look meets.
-FIRST_LOOK = 10
+#: Classes in a block that looks for similar ones, and in a block that is searched.
+LOOKING, SEARCHED = 1 << 13, 1 << 15
 
 
 def category_sets(businesses: DataFrame) -> DataFrame:
@@ -25,15 +27,45 @@ def category_sets(businesses: DataFrame) -> DataFrame:
     return sets.where(F.size("cats") > 0)
 
 
-def _ranked(pairs: DataFrame, classes: DataFrame, places: int) -> DataFrame:
-    """The first ``places`` businesses for each class ``a``, by similarity, then ID."""
-    a = classes.select(F.col("class").alias("a"), F.col("cats").alias("cats_a"))
-    b = classes.select(F.col("class").alias("b"), F.col("cats").alias("cats_b"), "ids")
-    common = F.size(F.array_intersect("cats_a", "cats_b"))
-    scored = (pairs.join(a, "a").join(b, "b")
-              .select("a", (common / (F.size("cats_a") + F.size("cats_b") - common)).alias("similarity"), F.explode("ids").alias("other_id")))
-    order = Window.partitionBy("a").orderBy(F.desc("similarity"), "other_id")
-    return scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places)
+def _best_in_block(looking: pa.Table, searched: pa.Table, places: int) -> pa.Table:
+    """The first ``places`` searched classes for each looking class, by similarity, then name."""
+    searched = searched.sort_by("class").combine_chunks()
+    sizes = pc.list_value_length(searched["cats"]).to_numpy()
+    cats = pc.list_flatten(searched["cats"]).combine_chunks().dictionary_encode()
+    codes = cats.indices.to_numpy()
+    owners = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(codes, kind="stable")]
+    having = dict(zip(cats.dictionary.to_pylist(), np.split(owners, np.cumsum(np.bincount(codes))[:-1]))) if len(codes) else {}
+    a, b, similarity = [], [], []
+    for i, own in enumerate(looking["cats"].to_pylist()):
+        shared = [having[c] for c in own if c in having]
+        if not shared:
+            continue
+        common = np.bincount(np.concatenate(shared), minlength=len(sizes))
+        score = common / (sizes + len(own) - common)
+        # The last place among the first thousand can only rise, so whatever is below it is out.
+        some = score[:1024]
+        least = np.partition(some, -places)[-places] if len(some) > places else 0
+        found = np.flatnonzero((score >= least) & (common > 0))
+        found = found[np.argsort(-score[found], kind="stable")[:places]]
+        a.append(np.full(len(found), i))
+        b.append(found)
+        similarity.append(score[found])
+    a, b, similarity = (np.concatenate([np.zeros(0, t), *x]) for t, x in ((np.int64, a), (np.int64, b), (np.float64, similarity)))
+    return pa.table({"a": looking["class"].take(pa.array(a)), "b": searched["class"].take(pa.array(b)), "similarity": similarity})
+
+
+def similar_classes(classes: DataFrame, places: int) -> DataFrame:
+    """``(a, b, similarity)``: for each class ``a``, the first ``places`` classes with a category in common, itself included."""
+    n = classes.count()
+    rows, columns = (max(1, -(-n // size)) for size in (LOOKING, SEARCHED))
+    block = lambda count: F.pmod(F.xxhash64("class"), F.lit(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    looking = classes.select("class", "cats", block(rows).alias("row"), every(columns).alias("column"))
+    searched = classes.select("class", "cats", every(rows).alias("row"), block(columns).alias("column"))
+    best = looking.groupBy("row", "column").cogroup(searched.groupBy("row", "column")).applyInArrow(
+        lambda left, right: _best_in_block(left, right, places), "a string, b string, similarity double")
+    order = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
+    return best.withColumn("place", F.row_number().over(order)).where(F.col("place") <= places).drop("place")
 
 
 def similar_businesses(businesses: DataFrame, k: int = TOP) -> DataFrame:
@@ -45,23 +77,12 @@ def similar_businesses(businesses: DataFrame, k: int = TOP) -> DataFrame:
     classes = (sets.withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
                .groupBy("cats").agg(F.array_sort(F.collect_list("business_id")).alias("ids"))
                .select(F.col("ids")[0].alias("class"), "cats", "ids").checkpoint())
-    posts = classes.select("class", F.size("cats").alias("size"), F.explode("cats").alias("cat"))
-    posts = posts.join(posts.groupBy("cat").agg(F.count(F.lit(1)).alias("uses")), "cat").checkpoint()
 
-    met = posts.withColumn("n", F.row_number().over(Window.partitionBy("cat").orderBy("size", "class"))).where(F.col("n") <= FIRST_LOOK)
-    pairs = posts.select("cat", F.col("class").alias("a")).join(met.select("cat", F.col("class").alias("b")), "cat").select("a", "b")
-    pairs = pairs.unionByName(classes.select(F.col("class").alias("a"), F.col("class").alias("b"))).distinct()
-    bounds = _ranked(pairs, classes, k + 1).where(F.col("place") == k + 1).select(F.col("a").alias("class"), F.col("similarity").alias("bound"))
-
-    bounded = posts.join(bounds, "class", "left").withColumn("bound", F.coalesce("bound", F.lit(0.0)))
-    rarity = F.row_number().over(Window.partitionBy("class").orderBy("uses", "cat"))
-    needed = F.greatest(F.lit(1), F.ceil(F.col("bound") * F.col("size") - 1e-9))
-    looked_up = bounded.withColumn("rarity", rarity).where(F.col("rarity") <= F.col("size") - needed + 1)
-    other = posts.select("cat", F.col("class").alias("b"), F.col("size").alias("size_b"))
-    fits = (F.col("size_b") >= F.col("bound") * F.col("size") - 1e-9) & (F.col("size") >= F.col("bound") * F.col("size_b") - 1e-9)
-    pairs = looked_up.join(other, "cat").where(fits).select(F.col("class").alias("a"), "b").distinct()
-
-    best = _ranked(pairs, classes, k + 1).drop("place")
+    # A class is named by its first business, so the first businesses are all in the first classes.
+    others = similar_classes(classes, k + 1).join(classes.select(F.col("class").alias("b"), "ids"), "b")
+    order = Window.partitionBy("a").orderBy(F.desc("similarity"), "other_id")
+    best = (others.select("a", "similarity", F.explode("ids").alias("other_id"))
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).drop("place"))
     members = sets.join(classes.select("cats", F.col("class").alias("a")), "cats").select("business_id", "a")
     order = Window.partitionBy("business_id").orderBy(F.desc("similarity"), "other_id")
     return (members.join(best, "a").where(F.col("business_id") != F.col("other_id"))

@@ -203,6 +203,19 @@ def test_similar_businesses_with_forty_categories(spark):
     assert [(r.other_id, r.similarity) for r in found.orderBy("rank").collect()] == [("b36", 0.9), ("b20", 0.5), ("b10", 0.25), ("b05", 0.125), ("b02", 0.05)]
 
 
+def test_similar_classes_keeps_few_pairs_of_a_crowded_category(spark, monkeypatch):
+    from footfall.plans import similar
+
+    # made-up classes that all share one category, compared in several blocks
+    monkeypatch.setattr(similar, "LOOKING", 40)
+    monkeypatch.setattr(similar, "SEARCHED", 70)
+    sets = {f"b{i:03d}": {"Food", *(f"c{d}" for d in str(i))} for i in range(200)}
+    classes = spark.createDataFrame([(c, sorted(s)) for c, s in sets.items()], "class string, cats array<string>")
+    expected = [(a, b, -s) for a, own in sets.items()
+                for s, b in sorted((-len(own & other) / len(own | other), b) for b, other in sets.items())[:6]]
+    assert sorted(tuple(r) for r in similar.similar_classes(classes, 6).collect()) == sorted(expected)
+
+
 def test_communities_recover_planted_groups(spark):
     from footfall.operators.graph import communities
 
