@@ -225,3 +225,18 @@ def test_communities_recover_planted_groups(spark):
     found = {r.node: r.label for r in communities(nodes, spark.createDataFrame(edges, "src string, dst string")).collect()}
     assert {frozenset(n for n in found if found[n] == label) for label in found.values()} == {
         frozenset(f"a{i}" for i in range(10)), frozenset(f"b{i}" for i in range(10)), frozenset(["alone"])}
+
+
+def test_graph_loops_broadcast_no_table(spark, monkeypatch):
+    plans = []
+
+    def cut(df, own=graph._cut):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return own(df)
+
+    monkeypatch.setattr(graph, "_cut", cut)
+    # two made-up triangles of friends, joined by one edge
+    nodes, edges, _ = _graph(spark, [("a", "b"), ("b", "c"), ("c", "a"), ("d", "e"), ("e", "f"), ("f", "d"), ("a", "d")])
+    assert graph.communities(nodes, edges).select("label").distinct().count() == 2
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastHashJoin" in p for p in plans)
