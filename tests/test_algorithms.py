@@ -240,3 +240,13 @@ def test_graph_loops_broadcast_no_table(spark, monkeypatch):
     nodes, edges, _ = _graph(spark, [("a", "b"), ("b", "c"), ("c", "a"), ("d", "e"), ("e", "f"), ("f", "d"), ("a", "d")])
     assert graph.communities(nodes, edges).select("label").distinct().count() == 2
     assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastHashJoin" in p for p in plans)
+
+
+def test_numbered_friend_graph_equals_the_named_one(spark, sf001):
+    visitors = RawTables(spark, sf001).visitor
+    names, edges = friends.numbered_friend_graph(visitors)
+    assert dict(edges.dtypes) == {"src": "bigint", "dst": "bigint"}
+    name = {r.node: r.user_id for r in names.collect()}
+    nodes, named = friends.friend_graph(visitors)
+    assert sorted(name.values()) == sorted(r.node for r in nodes.collect())
+    assert sorted((name[r.src], name[r.dst]) for r in edges.collect()) == sorted((r.src, r.dst) for r in named.collect())
