@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans.businesses import business_weekly_hours
-from footfall.session import scratch_path
+from footfall.session import checkpoint_root, scratch_path
 from footfall.sources.schemas import ATTRIBUTE_FIELDS, COMPLIMENT_FIELDS
 
 # Reviews before this day train the star model; the rest are predicted.
@@ -166,14 +166,16 @@ def review_topic_model(reviews: DataFrame, k: int = 8, vocab: int = 5000) -> Dat
     """Topic mix per business: LDA over review word counts, each review's topic distribution
     averaged over the business's reviews. Rows ``(business_id, topic, weight)``."""
     texts = reviews.where(F.col("text") != "NA").select("business_id", "text")
-    pipeline = Pipeline(stages=[
+    counting = Pipeline(stages=[
         _tokenizer(),
         StopWordsRemover(inputCol="tokens", outputCol="words"),
         CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab, minDF=3),
-        LDA(k=k, maxIter=20, seed=SEED, optimizer="online", featuresCol="features"),
-    ])
-    model = pipeline.fit(texts)
-    mixed = model.transform(texts).select("business_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "w"))
+    ]).fit(texts)
+    # Stored, since each of the model's iterations would otherwise read and split all texts again.
+    checkpoint_root(reviews.sparkSession)
+    counts = counting.transform(texts).select("business_id", "features").checkpoint()
+    model = LDA(k=k, maxIter=20, seed=SEED, optimizer="online", featuresCol="features").fit(counts)
+    mixed = model.transform(counts).select("business_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "w"))
     return mixed.groupBy("business_id", F.col("topic").cast("int").alias("topic")).agg(F.avg("w").alias("weight"))
 
 

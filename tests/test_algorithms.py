@@ -250,3 +250,21 @@ def test_numbered_friend_graph_equals_the_named_one(spark, sf001):
     nodes, named = friends.friend_graph(visitors)
     assert sorted(name.values()) == sorted(r.node for r in nodes.collect())
     assert sorted((name[r.src], name[r.dst]) for r in edges.collect()) == sorted((r.src, r.dst) for r in named.collect())
+
+
+def test_topic_model_reads_the_texts_a_fixed_number_of_times(spark):
+    from footfall.plans import learning
+
+    # made-up reviews; the accumulator counts how often their texts are read
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    rows = [(f"b{i % 4}", f"good {'pizza pasta' if i % 2 else 'haircut colour'} here") for i in range(40)]
+    reviews = spark.createDataFrame(rows, "business_id string, text string").withColumn("text", seen.asNondeterministic()("text"))
+    mix = learning.review_topic_model(reviews, k=2).groupBy("business_id").agg(F.sum("weight").alias("w")).collect()
+    assert len(mix) == 4 and all(abs(r.w - 1) < 1e-6 for r in mix)
+    assert read.value <= 4 * len(rows)
