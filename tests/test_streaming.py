@@ -62,3 +62,13 @@ def test_lateness_audit_counts_late_rows(spark, tmp_path):
     got = {r.business_id: r for r in sq.read_lateness_audit(spark, os.path.join(root, "changes")).collect()}
     assert got["b1"].late_rows == 1 and got["b1"].max_days_late > 800
     assert got[None].rows == 4 and got[None].late_rows == 1
+
+
+def test_lateness_needs_no_python_per_business_and_counts_replayed_batches_once(spark, tmp_path):
+    root = _run_twice(spark, tmp_path, lambda s, r: sq.append_lateness(
+        sq.review_lateness_stream(s), os.path.join(r, "changes"), os.path.join(r, "ckpt")))
+    changes = os.path.join(root, "changes")
+    log, audit = spark.read.parquet(changes), sorted(map(str, sq.read_lateness_audit(spark, changes).collect()))
+    assert {(r.business_id, str(r.day), r.rows) for r in log.collect()} == {("b1", "2021-05-01", 2), ("b2", "2021-06-01", 1), ("b1", "2019-01-01", 1)}
+    spark.createDataFrame(log.collect(), log.schema).write.mode("append").parquet(changes)
+    assert sorted(map(str, sq.read_lateness_audit(spark, changes).collect())) == audit
