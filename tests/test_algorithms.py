@@ -268,3 +268,19 @@ def test_topic_model_reads_the_texts_a_fixed_number_of_times(spark):
     mix = learning.review_topic_model(reviews, k=2).groupBy("business_id").agg(F.sum("weight").alias("w")).collect()
     assert len(mix) == 4 and all(abs(r.w - 1) < 1e-6 for r in mix)
     assert read.value <= 4 * len(rows)
+
+
+def test_near_duplicates_pairs_copies_in_parts_and_ids_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "COPIES", 3)
+    # made-up reviews: many copies of one text, and an ID that stands for two of three texts
+    long = [f"w{i}" for i in range(40)]
+    near = " ".join([*long[:-1], "other"])
+    rows = [(f"r{i:02d}", "the same words") for i in range(20)] + [("x", " ".join(long)), ("x", near), ("y", near), ("blank", " ")]
+    got = [tuple(r) for r in near_duplicates.review_near_duplicates(spark.createDataFrame(rows, "review_id string, text string")).collect()]
+    assert sorted(got) == [*((f"r{a:02d}", f"r{b:02d}", 1.0) for a, b in itertools.combinations(range(20), 2)), ("x", "y", 1.0)]
+
+
+def test_near_duplicates_keep_texts_out_of_bands(spark):
+    """Sketches are numbers made in batches, as many for a long text as for a short one."""
+    hashes = spark.createDataFrame([("a b c d",), ("A b  c d",), ("two words",), (" ",)], "text string").select(near_duplicates.trigram_hashes(F.col("text"))).collect()
+    assert [len(r[0]) for r in hashes] == [2, 2, 1, 1] and hashes[0] == hashes[1]
