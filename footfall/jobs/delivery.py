@@ -50,19 +50,25 @@ def publish_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) -> None:
     """Write the cleaned datasets and the reports below ``out_dir`` as folders of one data file each.
 
-    They are made in parallel as usual, in a folder of their own; then one task per dataset writes its file. Reports keep their order.
+    They are made in parallel as usual, in a folder of their own; then their part files are joined. Reports keep their order.
+    File systems that are not mounted let a file have one writer only; there, one task per dataset writes its file.
     """
     parts = scratch_path(spark, "export-parts")
     cleaning.run_cleaning(spark, raw, parts)
     reporting_job.run_reporting(spark, raw, parts)
 
+    def join(name: str) -> bool:
+        return jsonl.join_parts(spark, parts, out_dir, name)
+
     def write(item: tuple[str, T.StructType]) -> None:
         name, schema = item
         order = reports.REPORT_ORDER if name in reporting_job.REPORTS else ()
         jsonl.json_sink(jsonl.in_one_file(jsonl.read_dataset(spark, parts, name, schema), order), out_dir, name)
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(write, _schemas(raw).items()))
+        left = [name for name, joined in zip(DATASETS, pool.map(join, DATASETS)) if not joined]
+        if left:
+            list(pool.map(write, ((name, schema) for name, schema in _schemas(raw).items() if name in left)))
 
 
 def file_summary(spark: SparkSession, location: str, name: str) -> tuple[str, int, int, int | None]:

@@ -42,7 +42,7 @@ def is_complete(spark: SparkSession, location: str, name: str) -> bool:
 def in_one_file(df: DataFrame, order: Sequence[str] = ()) -> DataFrame:
     """The rows in one partition, sorted by ``order`` with NULLs first.
 
-    A single file has a single writer, which only sorts and writes; all that comes before stays parallel.
+    One task then sorts and writes them all; :func:`join_parts` makes a single file in parallel where it can.
     """
     gathered = df.repartition(1)
     return gathered.sortWithinPartitions(*order) if order else gathered
@@ -62,6 +62,33 @@ def json_sink(df: DataFrame, location: str, name: str, replace: bool = False) ->
     return rows
 
 
+def join_parts(spark: SparkSession, source: str, location: str, name: str) -> bool:
+    """Write the finished dataset ``name`` below ``source`` again below ``location``, as one data file.
+
+    Its part files are joined in their order, by many tasks. That takes mounted file systems; elsewhere nothing is written and the result is False.
+    """
+    if not is_complete(spark, source, name):
+        raise FileNotFoundError(f"no finished dataset {name} below {source}")
+    if is_complete(spark, location, name):
+        raise FileExistsError(f"dataset {name} already exists below {location}")
+    attempt = f"{name}-{uuid.uuid4().hex[:12]}"
+    folder = join_path(location, WRITING, attempt)
+    parts = [files.mounted_path(spark, part) for part in sorted(files.data_files(spark, join_path(source, name)), key=_part_order)]
+    target = files.mounted_path(spark, folder)
+    if target is None or None in parts:
+        return False
+    files.join_files(spark, parts, join_path(target, parts[0].rsplit("/", 1)[1]))
+    files.write_text(spark, join_path(folder, SUCCESS), "")
+    publish(spark, location, name, attempt)
+    return True
+
+
+def _part_order(path: str) -> tuple[int, int, str]:
+    """Sorts part files as their rows were written, also when numbers outgrow their leading zeros."""
+    name = path.rsplit("/", 1)[1]
+    return int(name.split("-")[1]), len(name), name
+
+
 def write_aside(df: DataFrame, location: str, name: str) -> tuple[str, int]:
     """Write ``df`` beside the datasets; return the name to publish it by and the number of rows."""
     written, attempt = Observation(), f"{name}-{uuid.uuid4().hex[:12]}"

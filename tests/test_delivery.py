@@ -9,7 +9,7 @@ from footfall.jobs import cleaning, delivery, quality, reporting_job
 from footfall.operators import relational
 from footfall.plans import staging
 from footfall.session import join_path
-from footfall.sources import jsonl
+from footfall.sources import files, jsonl
 
 
 @pytest.mark.parametrize("limit", [relational.BROADCAST_HASHES, 0])
@@ -72,6 +72,21 @@ def test_exported_files_keep_all_lines_in_order(spark, odd, tmp_path):
     assert delivery.file_summary(spark, str(tmp_path), "checkin_tip_detail") == ("checkin_tip_detail", 1, 4, 2)
 
 
+def test_no_task_writes_a_whole_exported_dataset(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(jsonl, "in_one_file", None)
+    raw = reporting_job.raw_inputs(spark, odd)
+    delivery.export(spark, raw, str(tmp_path))
+    tips = jsonl.read_dataset(spark, str(tmp_path), "tip", cleaning.DATASETS["tip"][2])
+    assert sorted(map(str, tips.collect())) == sorted(map(str, staging.clean_tip(raw["tip"]).collect()))
+
+
+def test_exports_to_other_file_systems_have_one_writer(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "mounted_path", lambda spark, path: None)
+    delivery.export(spark, reporting_job.raw_inputs(spark, odd), str(tmp_path))
+    found = [delivery.file_summary(spark, str(tmp_path), name) for name in delivery.DATASETS]
+    assert all(n == 1 and not misplaced for _, n, _, misplaced in found)
+
+
 def test_broken_lines_are_set_aside_and_counted(spark, odd, tmp_path):
     # made-up delivery: one whole tip, twice, one that is cut off, one without any usable value
     tip = json.dumps({"user_id": "U1", "business_id": "B1", "text": "fine", "date": "2020-01-01 10:00:00", "compliment_count": 0})

@@ -104,3 +104,25 @@ def test_one_file_holds_all_rows_in_order(spark, tmp_path, rows):
     assert len(found) == 1
     with open(found[0]) as lines:
         assert [*lines] == [f'{{"a":{i}}}\n' for i in range(rows)]
+
+
+@pytest.mark.parametrize("stretch", [1, 7, 64, 1 << 20])
+def test_joined_files_hold_all_bytes_in_order(spark, tmp_path, stretch):
+    texts = [b"", b"one\n", b"", b"a longer second part\n" * 3, b"3\n", b""]
+    for i, text in enumerate(texts):
+        (tmp_path / f"{i}").write_bytes(text)
+    files.join_files(spark, [str(tmp_path / f"{i}") for i in range(len(texts))], str(tmp_path / "new" / "all"), stretch)
+    assert (tmp_path / "new" / "all").read_bytes() == b"".join(texts)
+
+
+@pytest.mark.parametrize("rows", [0, 1000])
+def test_joined_parts_are_one_file_in_the_order_of_the_rows(spark, tmp_path, rows):
+    source, out = str(tmp_path / "parts"), str(tmp_path / "out")
+    jsonl.json_sink(spark.range(0, rows, 1, 12), source, "one")
+    assert jsonl.join_parts(spark, source, out, "one")
+    [found] = files.data_files(spark, join_path(out, "one"))
+    assert [r.id for r in jsonl.read_dataset(spark, out, "one", "id bigint").orderBy(F.monotonically_increasing_id()).collect()] == [*range(rows)]
+    with open(files.mounted_path(spark, found)) as lines:
+        assert [*lines] == [f'{{"id":{i}}}\n' for i in range(rows)]
+    with pytest.raises(FileExistsError):
+        jsonl.join_parts(spark, source, out, "one")
